@@ -34,22 +34,24 @@ def running_totals(
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
     suffix: str = "_cum",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<col><suffix>``: the sum of ``col`` over this row and every row before it.
 
-    Rows are ordered by the numeric ``key`` (NULLs last), then ``tiebreak``.
+    Rows are ordered by the numeric ``key`` (NULLs last), then ``tiebreak``;
+    with ``by`` the totals restart in each group.
     """
     work = df.withColumn("_key", -F.col(key) if descending else F.col(key))
     work, _ = _bucket_of(work, "_key", buckets)
-    per_bucket = work.groupBy("_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = work.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        "_bucket", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]
+        *by, "_bucket", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]
     )
-    within = Window.partitionBy("_bucket").orderBy(F.asc_nulls_last("_key"), *tiebreak).rowsBetween(
+    within = Window.partitionBy(*by, "_bucket").orderBy(F.asc_nulls_last("_key"), *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    joined = work.join(F.broadcast(offsets), "_bucket")
+    joined = work.join(offsets, [*by, "_bucket"])
     out = joined.select(
         *df.columns,
         *[(F.col(f"_off_{c}") + F.sum(c).over(within)).alias(f"{c}{suffix}") for c in sum_cols],
@@ -58,9 +60,14 @@ def running_totals(
 
 
 def row_positions(
-    df: DataFrame, key: str, tiebreak: Sequence[str] = (), name: str = "pos", buckets: int = DEFAULT_BUCKETS
+    df: DataFrame,
+    key: str,
+    tiebreak: Sequence[str] = (),
+    name: str = "pos",
+    buckets: int = DEFAULT_BUCKETS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Dense positions 0..n-1 in the order of ``key`` then ``tiebreak``."""
+    """Dense positions 0..n-1 in the order of ``key`` then ``tiebreak`` (per ``by`` group)."""
     ones = df.withColumn("_one", F.lit(1))
-    out = running_totals(ones, key, ["_one"], tiebreak, buckets=buckets)
+    out = running_totals(ones, key, ["_one"], tiebreak, buckets=buckets, by=by)
     return out.withColumn(name, (F.col("_one_cum") - 1).cast("long")).drop("_one", "_one_cum")
