@@ -66,8 +66,9 @@ def row_positions(
     name: str = "pos",
     buckets: int = DEFAULT_BUCKETS,
     by: Sequence[str] = (),
+    descending: bool = False,
 ) -> DataFrame:
     """Dense positions 0..n-1 in the order of ``key`` then ``tiebreak`` (per ``by`` group)."""
     ones = df.withColumn("_one", F.lit(1))
-    out = running_totals(ones, key, ["_one"], tiebreak, buckets=buckets, by=by)
+    out = running_totals(ones, key, ["_one"], tiebreak, descending=descending, buckets=buckets, by=by)
     return out.withColumn(name, (F.col("_one_cum") - 1).cast("long")).drop("_one", "_one_cum")
