@@ -265,35 +265,71 @@ def next_token_windows(
     return windows_from(encode(spark, data_dir, size), count, length, seed)
 
 
-def next_token_counts(encoded: DataFrame, max_context: int = MAX_CONTEXT, min_context: int = 1) -> DataFrame:
+def next_token_counts(
+    encoded: DataFrame, max_context: int = MAX_CONTEXT, min_context: int = 1, id_bound: int | None = None
+) -> DataFrame:
     """n-gram counts and probabilities: context_len, context, next_id, n, p.
 
     Each position ``i`` of a document yields one row per context length ``c``
-    with ``c`` ids before it; contexts never cross documents. Counting
-    combines map-side; the per-context normalisation then works on groups
-    that hold at most one row per vocabulary id.
+    with ``c`` ids before it; contexts never cross documents. The grams of a
+    document are built in one pass over its ids and exploded as small rows,
+    so the work per document is linear in its length. Counting combines
+    map-side; the per-context normalisation then works on groups that hold at
+    most one row per vocabulary id. When every id is known to be below
+    ``id_bound``, each context is grouped and sorted as one exact 64-bit
+    number (its ids as digits in base ``id_bound + 1``) instead of as an array.
     """
     ids = F.col("ids")
-    at = encoded.select("ids", F.explode(F.sequence(F.lit(1), F.size(ids))).alias("i")).filter(F.size(ids) > 0)
-    upto = F.least(F.lit(max_context), F.col("i") - 1)
-    rows = at.filter(upto >= min_context).select(
-        "ids", "i", F.explode(F.sequence(F.lit(min_context), upto)).alias("context_len")
-    )
-    grams = rows.select(
-        F.col("context_len").cast("int").alias("context_len"),
-        F.slice(ids, F.col("i") - F.col("context_len"), F.col("context_len")).alias("context"),
-        F.element_at(ids, F.col("i")).alias("next_id"),
+    packed = id_bound is not None and (id_bound + 1) ** max(max_context, 1) < _EXACT_DOUBLE
+    base = (id_bound or 0) + 1
+
+    def context_of(i: Column, c: int) -> Column:
+        if not packed:
+            return F.slice(ids, i - c, F.lit(c)) if c > 0 else F.array().cast("array<int>")
+        key = F.lit(0).cast("long")
+        for k in range(c):
+            key = key * base + F.element_at(ids, i - c + k).cast("long") + 1
+        return key
+
+    def grams_at(i: Column) -> Column:
+        return F.array(
+            *[
+                F.when(i > c, F.struct(F.lit(c).alias("context_len"), context_of(i, c).alias("_ctx"), F.element_at(ids, i).alias("next_id")))
+                for c in range(min_context, max_context + 1)
+            ]
+        )
+
+    per_doc = encoded.filter(F.size(ids) > 0).select(F.flatten(F.transform(F.sequence(F.lit(1), F.size(ids)), grams_at)).alias("g"))
+    grams = per_doc.select(F.explode_outer("g").alias("g")).filter(F.col("g").isNotNull()).select("g.*")
+    counted = grams.groupBy("context_len", "_ctx", "next_id").agg(F.count(F.lit(1)).alias("n"))
+    per_context = Window.partitionBy("context_len", "_ctx")
+    with_p = counted.withColumn("p", F.col("n") / F.sum("n").over(per_context))
+    context = _unpack(F.col("context_len"), F.col("_ctx"), base) if packed else F.col("_ctx")
+    return with_p.select(F.col("context_len").cast("int").alias("context_len"), context.alias("context"), "next_id", "n", "p")
+
+
+# Integers below this are exact in a double, which the key unpacking divides in.
+_EXACT_DOUBLE = 1 << 53
+
+
+def _unpack(length: Column, key: Column, base: int) -> Column:
+    """The ids of a context packed by :func:`next_token_counts`, first id first."""
+
+    def digit(j: Column) -> Column:
+        scale = F.pow(F.lit(float(base)), (length - j).cast("double"))
+        quotient = ((key - F.pmod(key, scale.cast("long"))) / scale).cast("long")
+        return (F.pmod(quotient, F.lit(base)) - 1).cast("int")
+
+    return F.when(length > 0, F.transform(F.sequence(F.lit(1), length), digit)).otherwise(
+        F.array().cast("array<int>")
     )
-    counted = grams.groupBy("context_len", "context", "next_id").agg(F.count(F.lit(1)).alias("n"))
-    per_context = Window.partitionBy("context_len", "context")
-    return counted.withColumn("p", F.col("n") / F.sum("n").over(per_context))
 
 
 def ngram_model(
     spark: SparkSession, data_dir: str, max_context: int = MAX_CONTEXT, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """Next-token probabilities for contexts of 1..``max_context`` preceding ids."""
-    return next_token_counts(encode(spark, data_dir, size), max_context, 1)
+    return next_token_counts(encode(spark, data_dir, size), max_context, 1, size)
 
 
 # Multiplier and prime modulus of the context key, a polynomial hash that Spark
@@ -331,7 +367,7 @@ def stored_model(
         stored = _read_stored(spark, [path])
         if stored is not None:
             return stored[0]
-    model = next_token_counts(encode(spark, data_dir, size), max_context, 0)
+    model = next_token_counts(encode(spark, data_dir, size), max_context, 0, size)
     keyed = model.withColumn("key", _context_key(F.col("context_len"), F.col("context")))
     keyed.repartitionByRange("key").sortWithinPartitions("key").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
