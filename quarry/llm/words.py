@@ -30,16 +30,22 @@ def _byte_values(seed: int, fold_case: bool) -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, log_size: int) -> np.ndarray:
-    out = np.full(1 << log_size, base, dtype=np.uint64)
-    out[0] = 1
+#: Bytes of text handled at once; working arrays take about 60 times as much.
+SLICE = 1 << 20
+
+
+def _new_powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, dtype=np.uint64)
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+_kept_powers = lru_cache(maxsize=4)(_new_powers)
+
+
 def powers(base: int, size: int) -> np.ndarray:
-    """``base`` to the powers 0 to size - 1, modulo 2**64."""
-    return _powers(base, max(16, int(size).bit_length()))[:size]
+    """``base`` to the powers 0 to size - 1, modulo 2**64; those for usual slices are kept."""
+    return _kept_powers(base, SLICE + 2)[:size] if size <= SLICE + 2 else _new_powers(base, size)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -114,7 +120,7 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE) -> Iterator[pa.RecordBatch]:
     """Cut a batch where its texts reach ``max_bytes``, so that working arrays stay small; long texts stay whole."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     start = 0
