@@ -52,7 +52,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     ``.model`` file of sentencepiece; whole texts are counted as that library
     encodes them, without special tokens added. ``cache`` is a folder that Spark
     can write, made if it is missing. A null text counts as an empty one.
-    Repeated texts are encoded once. Other columns are ignored.
+    Repeated texts are encoded once (rows that repeat the id as well, once each)
+    and stored once. Other columns are ignored.
     """
     spark = docs.sparkSession
     model = Path(tokenizer_file).read_bytes()
@@ -65,6 +66,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     missing = docs.groupBy("content").agg(F.min("doc").alias("doc")).join(stored, "content", "left_anti")
     encode = partial(_encode, model=spark.sparkContext.broadcast(model), json=tokenizer_file.endswith(".json"))
     new = docs.select("doc", "content", "text").join(missing, ["doc", "content"]).select("content", "text").mapInArrow(encode, "content string, n_tokens long")
+    new = new.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     new.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
 
     counts = spark.read.schema(CACHE_COLUMNS).parquet(cache).where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
