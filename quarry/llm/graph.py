@@ -15,15 +15,16 @@ from quarry.session import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest id reachable from every id of the edge list ``a, b``.
 
-    Alternates two star steps, each a join and a grouped minimum, until the
-    edges no longer change; every edge then leads to its component's smallest
-    id. The number of steps grows with the logarithm of the longest path. Each
+    Alternates two star steps, each a join and a grouped minimum, until every id
+    has one edge only, which then leads to its component's smallest id. The number of steps grows with the logarithm of the longest path. Each
     step is written down, so a lost executor costs one step; the join that meets
     a component's hub reads both sides from files, so that Spark can split it.
     """
     now = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
     while True:
+        ends = now.select("a", "b").union(now.select("b", "b")).groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+        if ends.where("low < high").isEmpty():
+            break
         both = now.union(now.select("b", "a"))
         lowest = both.groupBy(F.col("a").alias("k")).agg(F.min("b").alias("m")).withColumn("m", F.least("k", "m"))
         lowest = stored(lowest, "lowest")
@@ -31,10 +32,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = far.groupBy(F.col("a").alias("k")).agg(F.min("b").alias("m"))
         near = far.join(lowest, F.col("a") == F.col("k")).select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         now = stored(near.union(lowest.select("k", "m")).distinct(), "edges")
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
-            break
-        state = seen
     return now.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).union(now.select("b", "b").distinct())
 
 

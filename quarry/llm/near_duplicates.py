@@ -113,25 +113,24 @@ def _leaves(reps: DataFrame) -> DataFrame:
     A node of more than LEAF documents branches again, BRANCHES ways per level; one that is still
     larger after DEPTH levels holds documents that are alike, and is compared in blocks.
     """
-    roots = [F.struct(F.lit(i).alias("at"), F.xxhash64(F.lit(i), F.col("tokens")[i]).alias("node")) for i in range(TREES * BRANCHES)]
-    level = reps.select("doc", F.explode(F.array(*roots)).alias("r")).select("doc", "r.at", "r.node")
+    roots = [F.struct(F.xxhash64(F.lit(i), F.col("tokens")[i]).alias("node")) for i in range(TREES * BRANCHES)]
+    level = reps.select("doc", F.explode(F.array(*roots)).alias("r")).select("doc", "r.node")
     leaves = None
     for depth in range(1, DEPTH + 1):
-        level = stored(level, "nodes")
         sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        sized = level.join(sizes, "node")
-        last = depth == DEPTH
+        sized = stored(level.join(sizes, "node").select("node", "doc", "size"), "nodes")
+        large = sized.where(F.col("size") > LEAF)
+        last = depth == DEPTH or large.isEmpty()
         small = (sized if last else sized.where(F.col("size") <= LEAF)).select("node", "doc")
         leaves = small if leaves is None else leaves.union(small)
         if last:
-            break
-        large = sized.where(F.col("size") > LEAF).join(reps.select("doc", "tokens"), "doc")
+            return leaves
+        large = large.join(reps.select("doc", "tokens"), "doc")
         picks = []
         for i in range(BRANCHES):
             at = F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
-            picks.append(F.struct(at.alias("at"), F.xxhash64("node", at, F.get("tokens", at)).alias("node")))
-        level = large.select("doc", F.explode(F.array(*picks)).alias("r")).select("doc", "r.at", "r.node")
-    return leaves
+            picks.append(F.struct(F.xxhash64("node", at, F.get("tokens", at)).alias("node")))
+        level = large.select("doc", F.explode(F.array(*picks)).alias("r")).select("doc", "r.node")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
