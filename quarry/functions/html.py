@@ -120,6 +120,13 @@ class PageParser(HTMLParser):
             self.h1 = collapse("".join(self._h1.parts))
             self._h1 = None
 
+    def parse_marked_section(self, i, report=1):
+        """Skip a marked section of an unknown kind up to its ``>``, as a comment."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data):
         if self._raw:
             return
@@ -161,10 +168,20 @@ def page_struct(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([r if r is not None else empty for r in rows], columns=[f.name for f in PAGE_TYPE.fields])
 
 
+def resolve(base: str | None, href: str | None) -> str | None:
+    """``href`` resolved against ``base`` by standard relative resolution; None if it is no valid reference."""
+    if base is None or href is None:
+        return None
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return None
+
+
 @pandas_udf(T.StringType())
 def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    """``href`` resolved against ``base`` by standard relative resolution."""
-    return pd.Series([None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)], dtype=object)
+    """``resolve`` for columns."""
+    return pd.Series([resolve(b, h) for b, h in zip(base, href)], dtype=object)
 
 
 def parsed(html: Column) -> Column:

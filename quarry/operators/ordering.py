@@ -13,17 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: Rows that one bucket, and so one task, has to sort.
+BUCKET_ROWS = 250_000
 
 
-def _bucket_of(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, int]:
+def _bucket_of(df: DataFrame, key: str, buckets: int | None) -> DataFrame:
+    """Add the row's range bucket; without a number of buckets, it follows the number of rows."""
+    if buckets is None:
+        buckets = 1 + df.count() // BUCKET_ROWS
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(v for v in df.approxQuantile(key, probs, 0.001) if v is not None))
+    cuts = sorted(set(v for v in df.approxQuantile(key, probs, 0.2 / buckets) if v is not None)) if probs else []
     arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
     bucket = F.when(F.col(key).isNull(), len(cuts) + 1).otherwise(
         F.size(F.filter(arr, lambda c: c < F.col(key).cast("double")))
     )
-    return df.withColumn("_bucket", bucket), len(cuts) + 2
+    return df.withColumn("_bucket", bucket)
 
 
 def running_totals(
@@ -32,7 +36,7 @@ def running_totals(
     sum_cols: Sequence[str],
     tiebreak: Sequence[str] = (),
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     suffix: str = "_cum",
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -42,7 +46,7 @@ def running_totals(
     with ``by`` the totals restart in each group.
     """
     work = df.withColumn("_key", -F.col(key) if descending else F.col(key))
-    work, _ = _bucket_of(work, "_key", buckets)
+    work = _bucket_of(work, "_key", buckets)
     per_bucket = work.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
@@ -64,7 +68,7 @@ def row_positions(
     key: str,
     tiebreak: Sequence[str] = (),
     name: str = "pos",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     by: Sequence[str] = (),
     descending: bool = False,
 ) -> DataFrame:

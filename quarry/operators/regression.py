@@ -166,8 +166,8 @@ def huber_line(
     y: str,
     by: Sequence[str],
     k: float = HUBER_K,
-    tol: float = 1e-4,
-    max_rounds: int = 20,
+    tol: float = 1e-6,
+    max_rounds: int = 50,
 ) -> DataFrame:
     """Huber M-estimate of ``y = a + b x`` per group by iteratively reweighted least squares.
 

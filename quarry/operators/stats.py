@@ -19,14 +19,14 @@ from quarry.operators.ordering import running_totals
 
 def sample_skewness(x: Column) -> Column:
     """Bias-corrected skewness G1 (as pandas ``skew``); NULL below 3 values or for a constant."""
-    n = F.count(x)
+    n = F.count(x).cast("double")
     g1 = F.skewness(x)
     return F.when((n >= 3) & (F.var_pop(x) > 0), g1 * F.sqrt(n * (n - 1)) / (n - 2))
 
 
 def sample_kurtosis(x: Column) -> Column:
     """Bias-corrected excess kurtosis G2 (as pandas ``kurt``); NULL below 4 values or for a constant."""
-    n = F.count(x)
+    n = F.count(x).cast("double")
     g2 = F.kurtosis(x)
     return F.when((n >= 4) & (F.var_pop(x) > 0), (n - 1) * ((n + 1) * g2 + 6) / ((n - 2) * (n - 3)))
 

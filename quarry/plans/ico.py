@@ -140,13 +140,20 @@ def clean_listing(raw: DataFrame) -> DataFrame:
     )
 
 
+#: Outer spaces, quotes and line breaks of a value survive a write and a read.
+SEMICOLON_CSV = {
+    "sep": ";", "header": True, "dateFormat": "yyyy-MM-dd", "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_semicolon_csv(df: DataFrame, path: str) -> None:
     """Write ';'-separated text with a header; a rerun replaces the folder's contents."""
-    df.write.mode("overwrite").option("sep", ";").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    df.write.mode("overwrite").options(**SEMICOLON_CSV).csv(path)
 
 
 def read_semicolon_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("sep", ";").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    return spark.read.schema(schema).options(**SEMICOLON_CSV, multiLine=True).csv(path)
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:

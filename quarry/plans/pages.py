@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.html import parsed, resolve_url
+from quarry.session import stored
 from quarry.sources.tables import read_table
 
 DEFAULT_LINKS = 10
@@ -52,7 +53,7 @@ def fields_of(parsed_pages: DataFrame) -> DataFrame:
         F.col("p.title").alias("title"),
         F.col("p.h1").alias("h1"),
         F.col("p.lang").alias("lang"),
-        F.when(F.size(items) > 0, F.array_join(F.slice(items, 1, ITEMS_SHOWN), ", ")).alias("items"),
+        F.when(F.size(items) > 0, F.array_join(F.filter(F.slice(items, 1, ITEMS_SHOWN), lambda x: x != ""), ", ")).alias("items"),
         F.coalesce(F.size(items), F.lit(0)).cast("int").alias("n_items"),
     )
 
@@ -63,10 +64,15 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link resolved against its page's URL, with the fetched page it points to, if any."""
-    p = _parsed(spark, data_dir)
+    """Every link resolved against its page's URL, with the fetched page it points to, if any.
+
+    Of several pages with one URL, links point to the one with the smallest id.
+    """
+    p = stored(_parsed(spark, data_dir).select("page_id", "url", "p"), "parsed-pages")
     links = p.select("page_id", "url", F.posexplode("p.links").alias("_pos", "_l")).select(
         "page_id", (F.col("_pos") + 1).cast("int").alias("rank"), resolve_url(F.col("url"), F.col("_l.href")).alias("target_url")
     )
-    targets = p.select(F.col("url").alias("target_url"), F.col("page_id").alias("target_page_id"), F.col("p.title").alias("target_title"))
+    first = F.min(F.struct("page_id", "p.title"))
+    targets = p.groupBy(F.col("url").alias("target_url")).agg(first.alias("t"))
+    targets = targets.select("target_url", F.col("t.page_id").alias("target_page_id"), F.col("t.title").alias("target_title"))
     return links.join(targets, "target_url", "left").select("page_id", "rank", "target_url", "target_page_id", "target_title")

@@ -25,6 +25,7 @@ from quarry.operators.relational import (
     top_k,
     top_n_per_group,
 )
+from quarry.session import stored
 from quarry.sources.tables import read_table
 
 STOCK_SCHEMA = T.StructType(
@@ -189,16 +190,16 @@ GROUP BY area ORDER BY revenue ASC NULLS LAST, area LIMIT 1
 
 
 def split_stock(stock: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid stock counts (whole numbers of digits after trimming) and the rows set aside.
+    """Valid stock counts (whole numbers of digits after trimming that fit a bigint) and the rows set aside.
 
     The second frame keeps the raw quantity text of every rejected row.
     """
     text = strip_outer_space(F.col("quantity"))
-    valid = F.coalesce(text.rlike("^[0-9]+$"), F.lit(False))
+    valid = F.coalesce(text.rlike("^[0-9]+$") & text.try_cast("bigint").isNotNull(), F.lit(False))
     checked = stock.withColumn("_valid", valid)
     good = checked.filter("_valid").select(
         "product_id", text.try_cast("bigint").alias("quantity"), "counted_at"
-    ).filter(F.col("quantity").isNotNull())
+    )
     bad = checked.filter(~F.col("_valid")).select("product_id", F.col("quantity").alias("raw_quantity"))
     return good, bad
 
@@ -209,9 +210,13 @@ def read_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products bought more times than their valid stocked quantity."""
+    """Products bought more times than their valid stocked quantity.
+
+    Stock rows with an invalid quantity are written to ``rejected-stock`` in the shared folder, with the raw text.
+    """
     counts = count_by(purchases(spark, data_dir), ["product_id"], "n_purchases")
-    good, _ = split_stock(read_stock(spark, data_dir))
+    good, bad = split_stock(read_stock(spark, data_dir))
+    stored(bad, "rejected-stock")
     joined = counts.join(good.select("product_id", "quantity"), "product_id")
     return joined.filter(F.col("n_purchases") > F.col("quantity")).select("product_id", "n_purchases", "quantity")
 

@@ -297,7 +297,7 @@ def roc_curve(spark: SparkSession, data_dir: str, score: str = "avg_glucose_leve
     wins = cum.select((F.col("neg") * (above_pos + 0.5 * F.col("pos"))).alias("w")).agg(F.sum("w").alias("_W"))
     big_p, big_n = F.col("_P"), F.col("_N")
     auc_row = totals.join(wins).select(
-        F.when((big_p > 0) & (big_n > 0), F.col("_W") / (big_p * big_n)).alias("auc"), "_P", "_N"
+        F.when((big_p > 0) & (big_n > 0), F.col("_W") / big_p / big_n).alias("auc"), "_P", "_N"
     )
     points = cum.join(auc_row).select(
         "threshold",

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "quarry", cores: str = "*", partitions: int = 8) -> SparkSession:
-    """A local session with settings that suit single-machine runs and tests."""
-    return (
+    """A local session with settings that suit single-machine runs and tests, and a checkpoint folder."""
+    session = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
@@ -21,6 +21,8 @@ def local_session(app: str = "quarry", cores: str = "*", partitions: int = 8) ->
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+    shared_dir(session)
+    return session
 
 
 def shared_dir(spark: SparkSession) -> str:

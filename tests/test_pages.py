@@ -67,3 +67,18 @@ def test_link_targets(spark, sf):
     got = [tuple(r) for r in pages.link_targets(spark, sf).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert len({(g[0], g[1]) for g in got}) == sum(len(p["links"]) for _, p in py.values())
+
+
+def test_odd_markup_and_references(spark, tmp_path):
+    """Made-up pages: an unknown marked section, an empty list item, a broken address, and two pages with one URL."""
+    rows = [
+        (1, "http://a.net/x/", "<![foo bar]><li></li><li>a</li><a href='../y'>up</a><a href='http://[bad'>broken</a>"),
+        (3, "http://a.net/y", "<title>Second</title>"),
+        (2, "http://a.net/y", "<title>First</title>"),
+        (4, None, None),
+    ]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    fields = {r.page_id: r for r in pages.page_fields(spark, str(tmp_path)).collect()}
+    assert (fields[1]["items"], fields[1].n_items) == ("a", 2)
+    got = sorted(tuple(r) for r in pages.link_targets(spark, str(tmp_path)).collect())
+    assert got == [(1, 1, "http://a.net/y", 2, "First"), (1, 2, None, None, None)]
