@@ -67,9 +67,12 @@ class Cascade:
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
-    """A cascade that tells the ``key`` rows of ``listed`` from all others of ``universe``. Null keys are in neither."""
-    listed = listed.where("key is not null").select("key").distinct()
-    inside, outside = listed, universe.where("key is not null").select("key").join(listed, "key", "left_anti").distinct()
+    """A cascade that tells the ``key`` rows of ``listed`` from all others of ``universe``.
+
+    The keys of ``universe`` are distinct. Null keys are in neither.
+    """
+    inside = stored(listed.where("key is not null").select("key").distinct(), "listed")
+    outside = stored(universe.where("key is not null").select("key").join(inside, "key", "left_anti"), "others")
     count, rest = inside.count(), outside.count()
     levels: list[Level] = []
     while count:
