@@ -25,8 +25,7 @@ LEAST_SHARDS = 4096
 
 def word_count(text: Column) -> Column:
     """The words of a text, a length that needs no tokenizer; 0 for null."""
-    inner = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(inner != "", F.size(F.split(inner, r"\s+"))).otherwise(0)
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
 def rounded_length(length: Column) -> Column:
@@ -73,20 +72,23 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, budget: int =
     0, batch and slot null. Repeated rows are packed each for itself.
     """
     sized = docs.withColumn("pack_length", F.coalesce(length.cast("long"), F.lit(0)))
-    sized = sized.withColumn("_rounded", rounded_length(F.col("pack_length")))
-    histogram = sized.where("pack_length > 0").groupBy("_rounded").count().orderBy("_rounded").collect()
+    sized = sized.withColumn("_key", F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)))
+    lengths = stored(sized.select("_key", "pack_length"), "lengths")
+    histogram = lengths.where("pack_length > 0").groupBy(rounded_length(F.col("pack_length")).alias("rounded")).count().orderBy("rounded").collect()
     if not histogram:
-        return sized.drop("_rounded").withColumns({"pack_padded": F.lit(0).cast("long"), "pack_batch": F.lit(None).cast("long"), "pack_slot": F.lit(None).cast("int")})
+        return sized.drop("_key").withColumns({"pack_padded": F.lit(0).cast("long"), "pack_batch": F.lit(None).cast("long"), "pack_slot": F.lit(None).cast("int")})
     ends = best_boundaries(np.array([r[0] for r in histogram]), np.array([r[1] for r in histogram]), buckets)
+    # Boundaries are rounded lengths, so a length is below one exactly if its rounded length is.
+    # Never null: a null check on the join key would repeat the whole expression in a filter.
     padded = F.when(F.col("pack_length") == 0, F.lit(0))
-    for end in ends:
-        padded = padded.when(F.col("_rounded") <= end, F.lit(end))
+    for end in ends[:-1]:
+        padded = padded.when(F.col("pack_length") <= end, F.lit(end))
+    padded = padded.otherwise(F.lit(ends[-1])).cast("long")
 
     shards = max(LEAST_SHARDS, math.ceil(sum(r[1] for r in histogram) / SHARD))
-    sized = sized.withColumn("pack_padded", padded.cast("long")).drop("_rounded")
-    sized = sized.withColumn("_key", F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)))
-    sized = sized.withColumn("_shard", F.pmod("_key", F.lit(shards)))
-    counts = sized.groupBy("_shard", "pack_padded").agg(F.count("*").alias("_rows"))
+    shard = F.pmod("_key", F.lit(shards))
+    sized = sized.withColumns({"pack_padded": padded, "_shard": shard})
+    counts = lengths.groupBy(shard.alias("_shard"), padded.alias("pack_padded")).agg(F.count("*").alias("_rows"))
     earlier = Window.partitionBy("pack_padded").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored(counts.select("_shard", "pack_padded", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")), "offsets")
     place = F.row_number().over(Window.partitionBy("_shard", "pack_padded").orderBy("_key")) - 1 + F.col("_before")
