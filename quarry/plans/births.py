@@ -7,6 +7,8 @@ like NULL, is left out of every gestation statistic.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,3 +248,23 @@ SELECT plurality, false AS is_total, n, rel,
        sum(n) OVER (ORDER BY plurality NULLS LAST) AS cum_n, sum(rel) OVER (ORDER BY plurality NULLS LAST) AS cum_rel FROM c
 UNION ALL SELECT NULL, true, count(*), 1.0, count(*), 1.0 FROM natality
 """
+
+
+def age_at_date(spark: SparkSession, data_dir: str, on: date = date(2008, 7, 1)) -> DataFrame:
+    """People by completed years of age on a date; those born later are left out, impossible birth dates have a null age.
+
+    Records are counted by birth date first, so only one row per date is computed further.
+    """
+    days = natality(spark, data_dir).groupBy("year", "month", "day").agg(F.count("*").alias("n"), F.count_if("is_male").alias("n_male"))
+    born = F.try_to_date(F.format_string("%04d-%02d-%02d", "year", "month", "day"), "yyyy-MM-dd")
+    before_birthday = F.col("month") * 100 + F.col("day") > on.month * 100 + on.day
+    age = F.when(born.isNotNull(), on.year - F.col("year") - before_birthday.cast("int"))
+    counted = days.where(born.isNull() | (born <= F.lit(on)))
+    return counted.groupBy(age.cast("int").alias("age")).agg(F.sum("n").alias("n"), F.sum("n_male").alias("n_male"))
+
+
+AGE_AT_DATE_SQL = """
+WITH b AS (SELECT is_male, TRY_CAST(format('{:04d}-{:02d}-{:02d}', year, month, day) AS DATE) AS born FROM natality)
+SELECT CAST(date_sub('year', born, DATE '2008-07-01') AS INTEGER) AS age, count(*) AS n, count(*) FILTER (WHERE is_male) AS n_male
+FROM b WHERE born IS NULL OR born <= DATE '2008-07-01' GROUP BY 1
+"""

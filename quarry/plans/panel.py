@@ -24,6 +24,7 @@ from quarry.operators.regression import (
     solve_normal_equations,
 )
 from quarry.operators.stats import population_kurtosis, population_skewness
+from quarry.session import stored
 from quarry.sources.tables import read_table
 
 # Raw measure names and the columns they become.
@@ -458,3 +459,24 @@ def regression_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("t_value", F.when(F.col("std_error") > 0, F.col("estimate") / F.col("std_error"))).select(
         "year", "model", "term", "estimate", "std_error", "t_value", "n", "r2", "residual_se"
     )
+
+
+def year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tidy panel stored with one column per measure and year, and turned back into a row for each area and year."""
+    rows = tidy(spark, data_dir).where("year is not null")
+    years = [r[0] for r in rows.select("year").distinct().orderBy("year").collect()]
+    if not years:
+        return rows
+    measures = list(MEASURES.values())
+    cells = [F.max(F.when(F.col("year") == y, F.col(m))).alias(f"{m}_{y}") for y in years for m in measures]
+    wide = stored(rows.groupBy("area").agg(*cells), "panel-by-area")
+    back = [F.struct(F.lit(y).alias("year"), *(F.col(f"{m}_{y}").alias(m) for m in measures)) for y in years]
+    return wide.select("area", F.explode(F.array(*back)).alias("r")).select("area", "r.*")
+
+
+YEAR_PIVOT_SQL = f"""
+WITH {_TIDY_CTE}, k AS (SELECT * FROM panel WHERE year IS NOT NULL)
+SELECT a.area, y.year, k.facebook, k.internet_pct, k.population
+FROM (SELECT DISTINCT area FROM k) a CROSS JOIN (SELECT DISTINCT year FROM k) y
+LEFT JOIN k ON k.area IS NOT DISTINCT FROM a.area AND k.year = y.year
+"""

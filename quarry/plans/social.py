@@ -216,3 +216,26 @@ def stream_take(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def _feed_path(data_dir: str) -> str:
     """A file pattern naming the feed file; a file stream source watches patterns or folders, not files."""
     return f"{data_dir.rstrip('/')}/posts[.]parquet"
+
+
+def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, retweets and times retweeted of every account, silent ones included."""
+    sent = messages(spark, data_dir).select(F.col("user.id").alias("account_id"), "msg_id", "retweeted_id", "created_ts")
+    echoes = sent.where("retweeted_id is not null").groupBy(F.col("retweeted_id").alias("msg_id")).agg(F.count("*").alias("echoes"))
+    totals = sent.join(echoes, "msg_id", "left").groupBy("account_id").agg(
+        F.count("*").alias("n_messages"), F.count("retweeted_id").alias("n_retweets"), F.sum("echoes").alias("n_times_retweeted"),
+        F.min("created_ts").alias("first_ts"), F.max("created_ts").alias("last_ts"),
+    )
+    counts = ["n_messages", "n_retweets", "n_times_retweeted"]
+    return accounts(spark, data_dir).select("account_id").join(totals, "account_id", "left").fillna(0, subset=counts)
+
+
+ACCOUNT_ACTIVITY_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (msg_id) * FROM posts),
+e AS (SELECT retweeted_id AS msg_id, count(*) AS echoes FROM m WHERE retweeted_id IS NOT NULL GROUP BY 1),
+t AS (SELECT m.user.id AS account_id, count(*) AS n_messages, count(retweeted_id) AS n_retweets, sum(echoes) AS n_times_retweeted,
+             min({_FEED_TS_SQL}) AS first_ts, max({_FEED_TS_SQL}) AS last_ts FROM m LEFT JOIN e USING (msg_id) GROUP BY 1)
+SELECT a.account_id, coalesce(n_messages, 0) AS n_messages, coalesce(n_retweets, 0) AS n_retweets,
+       CAST(coalesce(n_times_retweeted, 0) AS BIGINT) AS n_times_retweeted, first_ts, last_ts
+FROM accounts a LEFT JOIN t USING (account_id)
+"""
