@@ -54,6 +54,51 @@ def in_blocks(members: DataFrame, group: str, member: str, limit: int) -> DataFr
     )
 
 
+def with_pivots(members: DataFrame, group: str, member: str, limit: int, pivots: int) -> DataFrame:
+    """Deal the members of every group into parts of about ``limit``, each with the group's pivots.
+
+    About ``pivots`` members of a group, chosen by a hash, stand in all of its
+    parts, so members of different parts can be linked through them. The number
+    of rows stays in proportion to the members. Adds ``part``; groups of one
+    member are left out.
+    """
+    sizes = members.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_size")).where("_size > 1")
+    last: Column = F.ceil(F.col("_size") / limit) - 1
+    own = F.pmod(F.xxhash64(member), last + 1)
+    everywhere = F.pmod(F.xxhash64(F.lit(1), member), F.col("_size")) < pivots
+    parts = F.when(everywhere, F.sequence(F.lit(0).cast("long"), last)).otherwise(F.array(own))
+    return members.join(sizes, F.col(group) == F.col("_group")).withColumn("part", F.explode(parts)).drop("_group", "_size")
+
+
+def still_apart(members: DataFrame, group: str, found: DataFrame, more_than: int = 0) -> DataFrame:
+    """``group, doc, component`` for groups of over ``more_than`` members that ``found`` (``id, component``) leaves in several components."""
+    rows = members.select(group, "doc").join(found, F.col("doc") == F.col("id"), "left")
+    rows = stored(rows.select(group, "doc", F.coalesce("component", "doc").alias("component")), "labelled")
+    split = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_size"), F.min("component").alias("_low"), F.max("component").alias("_high"))
+    split = split.where((F.col("_size") > more_than) & (F.col("_low") < F.col("_high"))).select("_group")
+    return rows.join(split, F.col(group) == F.col("_group"), "left_semi")
+
+
+def across_components(members: DataFrame, group: str, limit: int) -> DataFrame:
+    """Deal ``group, doc, component`` into parts in which each two members of different components meet.
+
+    Members of a group's largest component need not meet each other, so only the
+    others are sent to several parts. No part holds more than about twice
+    ``limit`` members. Adds ``part``.
+    """
+    sizes = members.groupBy(group, "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy(F.col(group).alias("_group")).agg(F.max(F.struct("n", "component")).alias("_main"), F.sum("n").alias("_size"))
+    rows: Column = F.ceil(F.col("_size") / limit)
+    columns: Column = F.ceil((F.col("_size") - F.col("_main.n")) / limit)
+    row, column = F.pmod(F.xxhash64("doc"), rows), F.pmod(F.xxhash64("doc"), columns)
+    zero = F.lit(0).cast("long")
+    as_any = F.transform(F.sequence(zero, columns - 1), lambda c: row * columns + c)
+    as_other = F.transform(F.sequence(zero, rows - 1), lambda r: r * columns + column)
+    parts = F.when(F.col("component") == F.col("_main.component"), as_any).otherwise(F.array_union(as_any, as_other))
+    dealt = members.join(sizes.where(F.col("_size") > F.col("_main.n")), F.col(group) == F.col("_group"))
+    return dealt.select(group, "doc", "component", F.explode(parts).alias("part"))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """Consecutive rows with equal ``keys`` as one table each, from batches sorted by the keys."""
     held: list[pa.RecordBatch] = []

@@ -3,16 +3,21 @@
 Every document is the set of its distinct five-word shingles. Documents with
 equal sets form one class, and one of each class takes part in the join:
 
-1. Minwise tokens of the set decide the branches of several independent trees.
-   A node that holds many documents branches again by further tokens.
-2. Inside the leaves all documents are compared by their minwise tokens. This
-   groups the documents that may be similar.
-3. Full shingle sets are compared inside each such group, in blocks where the
-   group is large, and only these comparisons make links.
+1. Minwise tokens of the set decide the first nodes of several independent trees.
+   Their documents are compared by their minwise tokens: small nodes as a whole,
+   large ones in parts that share some pivots. This groups the documents that
+   may be similar.
+2. A large node whose documents are not all in one group yet branches by further
+   tokens, and the documents of different groups are compared in the leaves.
+3. Full shingle sets are compared inside each group, and only these comparisons
+   make links. A large group is again compared in parts with pivots first; then
+   each document outside its largest component is compared with all others.
 
 At the default settings a pair at the threshold shares a first node in all but
-about one of 10**8 cases. Neither step emits the pairs of a group: each leaf or
-block reports one row per document, the smallest linked one.
+about one of 10**8 cases. No step emits the pairs of a group: each part reports
+at most one row per document, the smallest one that it is linked with. Documents
+that are known to be connected are not compared again, so a large group of near
+copies costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.graph import connected_components, in_blocks, local_components, whole_groups
+from quarry.llm.graph import across_components, connected_components, local_components, still_apart, whole_groups, with_pivots
 from quarry.llm.words import mix, shingles, split_words, text_slices
 from quarry.session import stored
 
@@ -34,6 +39,7 @@ TREES = 5
 BRANCHES = 2
 DEPTH = 4
 LEAF = 200
+PIVOTS = 20
 
 
 def _minwise(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -62,23 +68,23 @@ def _matrix(column: pa.ChunkedArray, width: int, kind: type) -> np.ndarray:
 
 
 def _star(ids: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
-    """Each linked id with the smallest one of its group."""
-    label = local_components(len(ids), *np.nonzero(linked))
+    """Each linked id with the smallest one that its links lead to; an id may stand in several places."""
+    label = local_components(len(ids), *np.nonzero(linked & (ids[:, None] != ids[None, :])))
     lowest = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(lowest, label, ids)
-    moved = ids != lowest[label]
-    return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(lowest[label][moved])], ["a", "b"])
+    pairs = np.unique(np.stack([ids, lowest[label]], axis=1)[ids != lowest[label]], axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def _alike_tokens(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for group in whole_groups(batches, ["node", "low", "high"]):
+    for group in whole_groups(batches, ["node", "part"]):
         tokens = _matrix(group["tokens"], TOKENS, np.int32)
         same = np.stack([(tokens == row).sum(1) for row in tokens])
-        yield _star(group["doc"].to_numpy(), same >= least * TOKENS)
+        yield _star(group["component"].to_numpy(), same >= least * TOKENS)
 
 
 def _alike_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for group in whole_groups(batches, ["family", "low", "high"]):
+    for group in whole_groups(batches, ["family", "part"]):
         sets = group["shingles"].combine_chunks()
         sizes = np.diff(sets.offsets.to_numpy())
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -96,7 +102,7 @@ def _alike_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             has[owner[a:b], column[a:b] - start] = 1
             common += has @ has.T
         union = sizes[:, None] + sizes[None, :] - common
-        yield _star(group["doc"].to_numpy(), 100 * common >= percent * union)
+        yield _star(group["component"].to_numpy(), 100 * common >= percent * union)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -107,30 +113,45 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("family"), sets], ["doc", "family", "shingles"])
 
 
-def _leaves(reps: DataFrame) -> DataFrame:
-    """``node, doc``: the leaves of all trees that hold more than one document.
+def _first_nodes(reps: DataFrame) -> DataFrame:
+    """``node, doc``: the nodes below the roots of all trees."""
+    roots = [F.struct(F.xxhash64(F.lit(i), F.col("tokens")[i]).alias("node")) for i in range(TREES * BRANCHES)]
+    return reps.select("doc", F.explode(F.array(*roots)).alias("r")).select("r.node", "doc")
+
 
-    A node of more than LEAF documents branches again, BRANCHES ways per level; one that is still
-    larger after DEPTH levels holds documents that are alike, and is compared in blocks.
+def _leaves(level: DataFrame, reps: DataFrame) -> DataFrame:
+    """``node, doc, component``: the leaves below the nodes of ``level`` that hold more than one component.
+
+    A node branches BRANCHES ways per level until it holds at most LEAF documents, or is DEPTH levels deep.
     """
-    roots = [F.struct(F.xxhash64(F.lit(i), F.col("tokens")[i]).alias("node")) for i in range(TREES * BRANCHES)]
-    level = reps.select("doc", F.explode(F.array(*roots)).alias("r")).select("doc", "r.node")
     leaves = None
-    for depth in range(1, DEPTH + 1):
-        sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        sized = stored(level.join(sizes, "node").select("node", "doc", "size"), "nodes")
-        large = sized.where(F.col("size") > LEAF)
-        last = depth == DEPTH or large.isEmpty()
-        small = (sized if last else sized.where(F.col("size") <= LEAF)).select("node", "doc")
-        leaves = small if leaves is None else leaves.union(small)
-        if last:
-            return leaves
-        large = large.join(reps.select("doc", "tokens"), "doc")
+    for depth in range(2, DEPTH + 1):
         picks = []
         for i in range(BRANCHES):
             at = F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
             picks.append(F.struct(F.xxhash64("node", at, F.get("tokens", at)).alias("node")))
-        level = large.select("doc", F.explode(F.array(*picks)).alias("r")).select("doc", "r.node")
+        level = level.join(reps.select("doc", "tokens"), "doc").select("doc", "component", F.explode(F.array(*picks)).alias("r")).select("r.node", "doc", "component")
+        sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        sized = stored(level.join(sizes.where("low < high").select("node", "size"), "node"), "nodes")
+        large = sized.where(F.col("size") > LEAF)
+        last = depth == DEPTH or large.isEmpty()
+        done = (sized if last else sized.where(F.col("size") <= LEAF)).select("node", "doc", "component")
+        leaves = done if leaves is None else leaves.union(done)
+        if last:
+            break
+        level = large.select("node", "doc", "component")
+    return leaves
+
+
+def _linked(parts: DataFrame, group: str, contents: DataFrame, compare) -> DataFrame:
+    """The links ``a, b`` that ``compare`` finds between the components in each part of each group."""
+    rows = parts.select(group, "part", "doc", "component").join(contents, "doc").repartition(group, "part").sortWithinPartitions(group, "part")
+    return stored(rows.mapInArrow(compare, "a long, b long"), "links")
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``id, component`` after more links between them."""
+    return found if links.isEmpty() else connected_components(links.union(found.select("id", "component")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
@@ -151,18 +172,24 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     reps = usable.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc"), F.any_value("tokens").alias("tokens"))
     reps = stored(reps, "classes")
 
-    nodes = in_blocks(_leaves(reps), "node", "doc", LEAF).select("node", "low", "high", "doc")
-    nodes = nodes.join(reps.select("doc", "tokens"), "doc").repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
-    maybe = nodes.mapInArrow(partial(_alike_tokens, least=percent / 100 - 0.15), "a long, b long")
-    family = connected_components(maybe).select(F.col("id").alias("doc"), F.col("component").alias("family"))
+    tokens, alike = reps.select("doc", "tokens"), partial(_alike_tokens, least=percent / 100 - 0.15)
+    nodes = stored(_first_nodes(reps), "first-nodes")
+    parts = with_pivots(nodes, "node", "doc", LEAF, PIVOTS).withColumn("component", F.col("doc"))
+    family = stored(connected_components(_linked(parts, "node", tokens, alike)), "families")
+    large = still_apart(nodes, "node", family, more_than=LEAF)
+    if not large.isEmpty():
+        family = _joined(family, _linked(across_components(_leaves(large, reps), "node", LEAF), "node", tokens, alike))
+    family = family.select(F.col("id").alias("doc"), F.col("component").alias("family"))
 
     chosen = texts.join(family, F.col("doc_id") == F.col("doc")).select("doc", "family", "text")
     sets = stored(chosen.mapInArrow(partial(_sets, size=size), "doc long, family long, shingles array<long>"), "shingles")
-    parts = in_blocks(sets, "family", "doc", LEAF).select("family", "low", "high", "doc", "shingles")
-    parts = parts.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
-    links = parts.mapInArrow(partial(_alike_sets, percent=percent), "a long, b long")
-
-    found = connected_components(links).withColumnRenamed("id", "doc")
+    members, contents, alike = sets.select("family", "doc"), sets.select("doc", "shingles"), partial(_alike_sets, percent=percent)
+    parts = with_pivots(members, "family", "doc", LEAF, PIVOTS).withColumn("component", F.col("doc"))
+    found = stored(connected_components(_linked(parts, "family", contents, alike)), "linked")
+    large = still_apart(members, "family", found, more_than=LEAF)
+    if not large.isEmpty():
+        found = _joined(found, _linked(across_components(large, "family", LEAF), "family", contents, alike))
+    found = found.withColumnRenamed("id", "doc")
     found = stored(reps.select("k1", "k2", "doc").join(found, "doc", "left").select("k1", "k2", F.coalesce("component", "doc").alias("component")), "components")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.graph import connected_components
+from quarry.llm import near_duplicates as near
+from quarry.llm.graph import across_components, connected_components, with_pivots
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.near_vectors import near_vectors
 from quarry.llm.repeated_passages import remove_repeated_passages
@@ -47,7 +48,24 @@ def test_connected_components_follow_long_paths(spark):
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys((100, 101, 102), 100)}
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+def test_members_of_different_components_meet_and_rows_stay_few(spark):
+    rows = [(1, i, 0 if i < 950 else i) for i in range(1000)] + [(2, i, 5) for i in range(50)]
+    members = spark.createDataFrame(rows, "node long, doc long, component long")
+    parts = {}
+    for r in across_components(members, "node", 100).collect():
+        assert r.node == 1
+        parts.setdefault(r.part, set()).add(r.doc)
+    met = {(a, b) for docs in parts.values() for a in docs if a >= 950 for b in docs}
+    assert met == {(a, b) for a in range(950, 1000) for b in range(1000)}
+    assert sum(map(len, parts.values())) < 2000
+    assert with_pivots(members, "node", "doc", 100, 10).count() < 1500
+
+
+@pytest.mark.parametrize("leaf, pivots", [(near.LEAF, near.PIVOTS), (3, 1)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, leaf, pivots):
+    """Also where every group is too large for one part and has few pivots."""
+    monkeypatch.setattr(near, "LEAF", leaf)
+    monkeypatch.setattr(near, "PIVOTS", pivots)
     rows = made_up_texts()
     sets = {}
     for i, text in rows:
