@@ -70,13 +70,13 @@ def with_pivots(members: DataFrame, group: str, member: str, limit: int, pivots:
     return members.join(sizes, F.col(group) == F.col("_group")).withColumn("part", F.explode(parts)).drop("_group", "_size")
 
 
-def still_apart(members: DataFrame, group: str, found: DataFrame, more_than: int = 0) -> DataFrame:
+def still_apart(members: DataFrame, group: str, found: DataFrame, more_than: int) -> DataFrame:
     """``group, doc, component`` for groups of over ``more_than`` members that ``found`` (``id, component``) leaves in several components."""
-    rows = members.select(group, "doc").join(found, F.col("doc") == F.col("id"), "left")
+    large = members.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_size")).where(F.col("_size") > more_than).select("_group")
+    rows = members.join(large, F.col(group) == F.col("_group"), "left_semi").join(found, F.col("doc") == F.col("id"), "left")
     rows = stored(rows.select(group, "doc", F.coalesce("component", "doc").alias("component")), "labelled")
-    split = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_size"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-    split = split.where((F.col("_size") > more_than) & (F.col("_low") < F.col("_high"))).select("_group")
-    return rows.join(split, F.col(group) == F.col("_group"), "left_semi")
+    split = rows.groupBy(F.col(group).alias("_group")).agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    return rows.join(split.where("_low < _high"), F.col(group) == F.col("_group"), "left_semi")
 
 
 def across_components(members: DataFrame, group: str, limit: int) -> DataFrame:
