@@ -3,7 +3,9 @@
 Natural text compresses by a factor that depends on its length. Text far below
 that band repeats itself, text far above it is noise such as encoded data. Whole
 documents and their fixed chunks are compressed with zstandard and held against
-limits for their length.
+limits for their length. Data written in few symbols, such as hex dumps, takes no
+more room than prose; it is told by its digits, and by compressing no further
+than the frequencies of its bytes alone allow.
 """
 
 from __future__ import annotations
@@ -21,7 +23,14 @@ from pyspark.sql.types import StructType
 from quarry.llm.words import SPACE, Words, split_words, text_slices, window_hashes
 
 #: Bytes of text from which a band holds, and the least and largest compressed share of the text in it.
-BANDS = ((0, 0.0, 9.0), (256, 0.30, 0.90), (1024, 0.25, 0.85), (4096, 0.22, 0.80), (32768, 0.15, 0.75))
+#: Of clean prose, 999 stretches in 1000 stay below 0.88, 0.77, 0.68, 0.63, 0.57, 0.54 and 0.44 at these lengths; line-wrapped base64 stays above 0.75.
+BANDS = (
+    (0, 0.0, 9.0), (256, 0.30, 0.90), (512, 0.30, 0.83), (1024, 0.25, 0.77), (2048, 0.25, 0.72), (4096, 0.22, 0.70), (8192, 0.22, 0.68), (32768, 0.15, 0.65),
+)
+#: Bytes of text from which a limit holds, and the compressed size, as a share of the entropy of single bytes, from which text with digits is encoded data.
+ENCODED = ((0, 9.0), (1024, 1.04), (2048, 1.0), (4096, 0.98))
+#: The share of digits that encoded data exceeds.
+DIGITS = 0.1
 CHUNK = 4096
 #: The share of a document's whole chunks that may lie outside the band before the document goes.
 BAD_CHUNKS = 0.25
@@ -68,6 +77,16 @@ def _repeated_words(words: Words, size: int = 3) -> np.ndarray:
     return _sum_by_doc(np.cumsum(change)[:-1] > 0, words.first)
 
 
+def _encoded(piece: memoryview, share: float) -> bool:
+    """Whether a text that compresses to ``share`` has many digits and no more order than its single bytes have."""
+    limit = next(limit for least, limit in reversed(ENCODED) if len(piece) >= least)
+    counts = np.bincount(np.frombuffer(piece, dtype=np.uint8), minlength=256)
+    if counts[48:58].sum() <= DIGITS * len(piece):
+        return False
+    part = counts[counts > 0] / len(piece)
+    return share >= limit * -(part * np.log2(part)).sum() / 8
+
+
 def _measure(batches: Iterator[pa.RecordBatch], bands: Sequence[tuple[int, float, float]], chunk: int) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=3)
     least = np.array([b[0] for b in bands])
@@ -75,7 +94,7 @@ def _measure(batches: Iterator[pa.RecordBatch], bands: Sequence[tuple[int, float
     def outside(piece: memoryview) -> tuple[float, bool]:
         share = len(packer.compress(piece)) / max(len(piece), 1)
         _, low, high = bands[int(np.searchsorted(least, len(piece), side="right")) - 1]
-        return share, not low <= share <= high
+        return share, not low <= share <= high or _encoded(piece, share)
 
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -102,8 +121,8 @@ def quality_rules(docs: DataFrame, bands: Sequence[tuple[int, float, float]] = B
     One row for every row of ``docs`` (``doc_id, text``). A document fails the
     base rules if it has fewer than 50 words, or if more than half of them lie in
     three-word runs that the document has more than once. It is kept if it passes
-    them and its compressed share, as a whole and by chunk, is inside the band for
-    its length. A null text has no words and fails. Repeated rows are judged each
+    them and, as a whole and by chunk, its compressed share is inside the band for
+    its length and it is not encoded data. A null text has no words and fails. Repeated rows are judged each
     for itself. Other columns are ignored; with ``whole`` the struct ``row`` has
     all columns of ``docs``.
     """

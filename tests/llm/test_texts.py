@@ -1,5 +1,6 @@
 """Languages, quality, tokens, packing and URL rules on small made-up rows and on held-out documents."""
 
+import base64
 import itertools
 import os
 import re
@@ -84,6 +85,21 @@ def test_compression_bands_reject_repetition_and_noise(spark):
     assert {r.doc_id: r.kept for r in quality_rules(docs).collect()} == {1: True, 2: False, 3: False}
 
 
+@pytest.mark.parametrize("size", [4096, 8000, 16384, 30000, 81000])
+def test_encoded_data_is_rejected_at_every_length(spark, size):
+    """The encoded data is random bytes, made up for the test."""
+    data = np.random.default_rng(size).bytes(size)
+    lines = [data[i : i + 32].hex() for i in range(0, size, 32)]
+    texts = [base64.encodebytes(data).decode(), "\n".join(lines), data.hex(" ")]
+    docs = spark.createDataFrame([(i, text[:size]) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert [(r.base_failed, r.kept) for r in quality_rules(docs).collect()] == [(False, False)] * 3
+
+
+def test_clean_documents_stay_inside_the_bands(spark, sf):
+    found = quality_rules(read_table(spark, sf, "documents")).where("not base_failed")
+    assert found.count() > 500 and found.where("not kept").count() == 0
+
+
 def test_quality_votes_on_held_out_labels(spark, sf, odd_docs):
     found = queries.document_quality_scores(spark, sf).join(read_table(spark, sf, "labels"), "doc_id")
     right = found.where("held_out").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0]
