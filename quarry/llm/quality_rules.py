@@ -32,7 +32,7 @@ ENCODED = ((0, 9.0), (1024, 1.04), (2048, 1.0), (4096, 0.98))
 #: The share of digits that encoded data exceeds.
 DIGITS = 0.1
 CHUNK = 4096
-#: The share of a document's whole chunks that may lie outside the band before the document goes.
+#: The share of a document's chunks that may lie outside the band before the document goes.
 BAD_CHUNKS = 0.25
 
 SYMBOLS = np.zeros(256, dtype=np.int64)
@@ -104,7 +104,8 @@ def _measure(batches: Iterator[pa.RecordBatch], bands: Sequence[tuple[int, float
             view, shares, kept = memoryview(data), [], []
             for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 share, bad = outside(view[start:end])
-                chunks = range(start, end - chunk + 1, chunk) if end - start >= 2 * chunk else ()
+                # The last chunk ends with the text, so it may overlap the one before.
+                chunks = [*range(start, end - chunk, chunk), end - chunk] if end - start > chunk else ()
                 bad = bad or sum(outside(view[at : at + chunk])[1] for at in chunks) > BAD_CHUNKS * len(chunks)
                 shares.append(share)
                 kept.append(not bad)

@@ -95,6 +95,16 @@ def test_encoded_data_is_rejected_at_every_length(spark, size):
     assert [(r.base_failed, r.kept) for r in quality_rules(docs).collect()] == [(False, False)] * 3
 
 
+@pytest.mark.parametrize("size", [3000, 8192])
+def test_encoded_data_at_the_end_is_rejected(spark, size):
+    """The words and the encoded data are random, made up for the test."""
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("etaoinshr"), rng.integers(2, 9))) for _ in range(400)]
+    plain = " ".join(rng.choice(words, 3000))[: size + 4090]
+    docs = spark.createDataFrame([(1, plain), (2, plain[:size] + base64.encodebytes(rng.bytes(4000)).decode()[:4090])], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in quality_rules(docs).collect()} == {1: True, 2: False}
+
+
 def test_clean_documents_stay_inside_the_bands(spark, sf):
     found = quality_rules(read_table(spark, sf, "documents")).where("not base_failed")
     assert found.count() > 500 and found.where("not kept").count() == 0
