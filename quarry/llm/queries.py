@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.llm.languages import label_languages, learn_languages
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.near_vectors import near_vectors
-from quarry.llm.packing import pack, word_count
+from quarry.llm.packing import pack
 from quarry.llm.pieces import decode, encode, load_pieces
 from quarry.llm.quality_rules import quality_rules
 from quarry.llm.quality_votes import learn_quality, score_quality
@@ -41,10 +41,15 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def tokenizer_file() -> str:
+    """The file of the tokenizer that token jobs use."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training batch of every document, with lengths in words."""
-    docs = read_table(spark, data_dir, "documents")
-    return pack(stored(docs.select("doc_id", word_count(F.col("text")).alias("n_words")), "lengths"), F.col("n_words"))
+    """The training batch of every document, with lengths in tokens."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), run_folder(spark, "token-counts"))
+    return pack(stored(counts.select("doc_id", "n_tokens"), "lengths"), F.col("n_tokens"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +73,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed the context length. Each run starts a cache of its own."""
-    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    counts = count_tokens(read_table(spark, data_dir, "documents"), file, run_folder(spark, "token-counts"))
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), run_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unigram pieces of every document, and a digest of the text that they decode to."""
-    pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    pieces = load_pieces(tokenizer_file())
     found = decode(encode(read_table(spark, data_dir, "documents"), pieces), pieces)
     return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -45,7 +45,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model, json: bool) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([part.column("content"), n_tokens], ["content", "n_tokens"])
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, whole: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_tokens``, one row for every row of ``docs`` (``doc_id, text``).
 
     ``tokenizer_file`` is a ``.json`` file of the tokenizers library or a
@@ -53,13 +53,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     encodes them, without special tokens added. ``cache`` is a folder that Spark
     can write, made if it is missing. A null text counts as an empty one.
     Repeated texts are encoded once (rows that repeat the id as well, once each)
-    and stored once. Other columns are ignored.
+    and stored once. Other columns are ignored; with ``whole`` the struct ``row``
+    has all columns of ``docs``.
     """
     spark = docs.sparkSession
     model = Path(tokenizer_file).read_bytes()
     version = hashlib.sha256(model).hexdigest()
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), "doc_id", text.alias("text")).withColumn("content", F.sha2("text", 256))
+    row = [F.struct(*docs.columns).alias("row")] if whole else []
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), "doc_id", text.alias("text"), *row).withColumn("content", F.sha2("text", 256))
 
     spark.createDataFrame([], CACHE_COLUMNS).write.mode("append").parquet(cache)
     stored = spark.read.schema(CACHE_COLUMNS).parquet(cache).where(F.col("tokenizer") == version)
@@ -70,4 +72,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     new.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
 
     counts = spark.read.schema(CACHE_COLUMNS).parquet(cache).where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
-    return docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content").join(counts, "content").select("doc_id", "n_bytes", "n_tokens")
+    row = ["row"] if whole else []
+    sized = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content", *row)
+    return sized.join(counts, "content").select("doc_id", "n_bytes", "n_tokens", *row)

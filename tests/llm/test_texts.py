@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import queries
 from quarry.llm.languages import best_labels, label_languages, learn_languages
 from quarry.llm.packing import best_boundaries, pack, word_count
@@ -190,6 +191,22 @@ def test_batches_are_full_and_hold_every_row(spark, odd_docs):
     assert pack(odd_docs.limit(0), F.length("text")).count() == 0
 
 
+def test_batches_are_measured_in_tokens(spark, sf, odd_docs, model_file):
+    """A long text without spaces is one word but many tokens."""
+    from sentencepiece import SentencePieceProcessor
+
+    processor = SentencePieceProcessor(model_file=model_file)
+    got = corpus_pipeline.pack_batches(spark, odd_docs, sf)
+    assert got.columns[: len(odd_docs.columns)] == odd_docs.columns
+    rows = got.collect()
+    assert len(rows) == len(ODD_TEXTS) + 2
+    assert all(r.pack_length == len(processor.encode(r.text or "")) for r in rows)
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, sf, "documents").collect()}
+    found = queries.document_batches(spark, sf).collect()
+    assert len(found) == len(texts)
+    assert all(r.pack_length == len(processor.encode(texts[r.doc_id])) for r in found)
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     keys = spark.range(20000).select(F.col("id").cast("string").alias("key"))
     listed = keys.where("key % 13 = 0")
