@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,24 @@ def test_near_vectors_equal_all_pairs(spark):
         assert (r.n_links, r.component_id, r.kept) == (counts.get(r.vec_id, 0), want.get(r.vec_id, r.vec_id), want.get(r.vec_id, r.vec_id) == r.vec_id)
 
 
+def test_isolated_pairs_in_a_dense_cluster_are_found(spark):
+    """20,000 vectors with a mean cosine of 0.8, and 300 pairs among them at 0.955."""
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    spread = unit(rng.standard_normal((20000, 63)))
+    away = rng.standard_normal((300, 63))
+    away = unit(away - (away * spread[:300]).sum(axis=1, keepdims=True) * spread[:300])
+    share = (0.955 - 0.8) / 0.2
+    spread = np.concatenate([spread, share * spread[:300] + np.sqrt(1 - share**2) * away])
+    rows = np.hstack([np.full((len(spread), 1), np.sqrt(0.8)), np.sqrt(0.2) * spread])
+    want = np.concatenate([(rows[at : at + 2000] @ rows.T >= 0.95).sum(axis=1) - 1 for at in range(0, len(rows), 2000)])
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": pa.FixedSizeListArray.from_arrays(rows.ravel(), 64).cast(pa.list_(pa.float64()))})
+    got = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(table)).select("vec_id", "n_links").collect()}
+    assert want.sum() >= 600
+    recall = sum(got.values()) / want.sum()
+    assert 0.98 <= recall <= 1, recall
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
