@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.filter_audit import audit_filters
 from quarry.llm.languages import label_languages, learn_languages
+from quarry.llm.lexical_search import search_documents
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.near_vectors import near_vectors
 from quarry.llm.packing import pack
@@ -21,12 +23,14 @@ from quarry.llm.quality_votes import learn_quality, score_quality
 from quarry.llm.repeated_passages import remove_repeated_passages
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.url_rules import judge_urls
+from quarry.llm.vector_search import top_inner_products
 from quarry.session import run_folder, stored
 from quarry.sources.tables import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 GOOD_SCORE = 0.7
+QUERY_STEP = 50
 
 URL_RULES = (
     ("net", "/", "block"),
@@ -106,3 +110,19 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.95."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language in each of their 120 orders."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products with each vector whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_STEP == 0), vectors)
