@@ -25,8 +25,8 @@ from quarry.operators.relational import (
     top_k,
     top_n_per_group,
 )
-from quarry.session import stored
-from quarry.sources.tables import read_table
+from quarry.session import run_folder, stored
+from quarry.sources.tables import days_of, read_table, read_written, replace_days
 
 STOCK_SCHEMA = T.StructType(
     [
@@ -272,3 +272,44 @@ SELECT product_id, mean_price,
        CAST(len(list_filter(s.edges[2:len(s.edges) - 1], lambda x: x < mean_price)) AS INTEGER) AS tercile
 FROM m, s
 """
+
+
+PURCHASE_SCHEMA = (
+    "product_id long, item_type string, shop_id long, ts timestamp_ntz, price double, payment_type string, "
+    "location struct<lat: double, lon: double>, day date"
+)
+DAILY_SALES_SCHEMA = "shop_id long, n_purchases long, n_unpriced long, revenue double, day date"
+
+
+def load_sales(delivery: DataFrame, store: str) -> None:
+    """Add a delivery of purchases to ``store`` and bring the daily sales there up to date.
+
+    A delivery may be late, overlap earlier ones or arrive again. ``deliveries``
+    keeps all of them in the order of their times, so that reading a few days skips
+    most files. The days of the new one are counted again from the distinct
+    purchases of all deliveries and replaced in ``sales``; no other day is read or
+    written. If a load fails, running it again completes it.
+    """
+    spark = delivery.sparkSession
+    new = delivery.withColumn("day", F.to_date("ts")).where(F.col("day").isNotNull())
+    new.repartitionByRange("ts").sortWithinPartitions("ts").write.mode("append").parquet(f"{store}/deliveries")
+    days = days_of(new)
+    rows = read_written(spark, f"{store}/deliveries", PURCHASE_SCHEMA).where(F.col("day").isin(days)).distinct()
+    sales = rows.groupBy("shop_id", "day").agg(
+        F.count("*").alias("n_purchases"), F.count_if(F.col("price").isNull()).alias("n_unpriced"), F.sum("price").alias("revenue")
+    )
+    replace_days(sales, f"{store}/sales")
+
+
+def daily_sales(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Purchases, unpriced purchases and revenue of every shop and day, after loading the feed into ``store``."""
+    store = store or run_folder(spark, "daily-sales")
+    load_sales(purchases(spark, data_dir), store)
+    sales = read_written(spark, f"{store}/sales", DAILY_SALES_SCHEMA)
+    return sales.select("shop_id", "day", "n_purchases", "n_unpriced", "revenue")
+
+
+DAILY_SALES_SQL = """
+SELECT shop_id, CAST(ts AS DATE) AS day, count(*) AS n_purchases, count(*) - count(price) AS n_unpriced, sum(price) AS revenue
+FROM (SELECT DISTINCT * FROM purchases) GROUP BY ALL
+"""

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from quarry.functions.times import parse_feed_time, utc_to_zone
 from quarry.session import run_folder
-from quarry.streaming.feed import DEFAULT_BOX, append_to_folder, in_bbox, parse_messages, read_feed, take_first
+from quarry.streaming.feed import (
+    DEFAULT_BOX,
+    append_to_folder,
+    count_hourly,
+    hourly_counts,
+    in_bbox,
+    parse_messages,
+    read_feed,
+    take_first,
+)
 from quarry.operators.ordering import row_positions
 from quarry.operators.relational import count_copies, top_n_per_group
 from quarry.sources.tables import read_table
@@ -37,9 +46,9 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_edges(accts: DataFrame) -> DataFrame:
-    """Distinct (account_id, followee_id) pairs from the follow lists, NULL ids left out."""
-    edges = accts.select("account_id", F.explode("friend_ids").alias("followee_id"))
-    return edges.filter(F.col("followee_id").isNotNull()).distinct()
+    """Distinct (account_id, followee_id) pairs from the follow lists of distinct accounts, NULL ids left out."""
+    edges = accts.select("account_id", F.explode(F.array_distinct("friend_ids")).alias("followee_id"))
+    return edges.filter(F.col("followee_id").isNotNull())
 
 
 def known_followees(followers: DataFrame, accts: DataFrame) -> DataFrame:
@@ -239,3 +248,51 @@ SELECT a.account_id, coalesce(n_messages, 0) AS n_messages, coalesce(n_retweets,
        CAST(coalesce(n_times_retweeted, 0) AS BIGINT) AS n_times_retweeted, first_ts, last_ts
 FROM accounts a LEFT JOIN t USING (account_id)
 """
+
+
+#: Tasks that share the followers of one account.
+FOLLOWER_PARTS = 16
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For every account the ``n`` accounts it does not follow that most of those it follows do, ties by id.
+
+    Whoever follows a popular account needs its follow list. The followers are
+    divided into parts, each with a copy of the list, so that such an account
+    never fills one task. Paths are counted before they are shuffled.
+    """
+    accts = accounts(spark, data_dir).select("account_id", "friend_ids").where("account_id is not null")
+    own = F.filter(F.array_distinct("friend_ids"), lambda x: x.isNotNull() & (x != F.col("account_id")))
+    follows = accts.select("account_id", own.alias("ids")).where(F.size("ids") > 0)
+
+    part = F.pmod(F.xxhash64("account_id"), F.lit(FOLLOWER_PARTS)).alias("part")
+    edges = follows.select("account_id", part, F.explode("ids").alias("via"))
+    lists = edges.select("via", "part").distinct().join(follows.withColumnRenamed("account_id", "via"), "via")
+    paths = edges.join(lists, ["via", "part"]).select("account_id", F.explode("ids").alias("suggested_id"), F.lit(1).alias("path"))
+    followed = follows.select("account_id", F.explode("ids").alias("suggested_id"), F.lit(None).cast("int").alias("path"))
+    common = paths.where("suggested_id <> account_id").unionByName(followed).groupBy("account_id", "suggested_id")
+    open_ = common.agg(F.count("path").alias("n_common"), F.count("*").alias("rows")).where("n_common = rows")
+    ranked = top_n_per_group(open_, ["account_id"], [F.desc("n_common"), "suggested_id"], n)
+    return ranked.select("account_id", "rank", "suggested_id", "n_common")
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT account_id AS a, f AS b FROM (SELECT account_id, unnest(friend_ids) AS f FROM accounts) WHERE f IS NOT NULL AND f <> account_id),
+p AS (SELECT x.a, y.b AS c, count(*) AS n FROM e x JOIN e y ON x.b = y.a WHERE x.a <> y.b GROUP BY ALL)
+SELECT a AS account_id, CAST(row_number() OVER (PARTITION BY a ORDER BY n DESC, c) AS INTEGER) AS rank, c AS suggested_id, n AS n_common
+FROM p ANTI JOIN e ON p.a = e.a AND p.c = e.b QUALIFY rank <= 5
+"""
+
+
+def stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the feed by hour and language into a fresh folder, each message once, and return the counts."""
+    store, ckpt = run_folder(spark, "feed-hourly"), run_folder(spark, "feed-hourly-checkpoint")
+    count_hourly(read_feed(spark, _feed_path(data_dir)), store, ckpt).awaitTermination()
+    return hourly_counts(spark, store)
+
+
+STREAM_HOURLY_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (msg_id) *, {_FEED_TS_SQL} AS sent FROM posts)
+SELECT date_trunc('hour', sent) AS hour_start, lang, count(*) AS n_messages, count(retweeted_id) AS n_retweets
+FROM m WHERE sent IS NOT NULL GROUP BY ALL
+"""

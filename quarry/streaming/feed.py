@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.geo import in_box
 from quarry.functions.times import parse_feed_time
+from quarry.sources.tables import days_of, read_written, replace_days
 
 POSTS_SCHEMA = T.StructType(
     [
@@ -115,3 +116,41 @@ def take_first(
         if query.isActive and query.lastProgress and _written(spark, out_dir, 1 << 62) >= n:
             query.stop()
     return query
+
+
+SEEN_SCHEMA = "msg_id long, hour_start timestamp_ntz, lang string, retweet boolean, day date, batch long"
+HOURLY_SCHEMA = "hour_start timestamp_ntz, lang string, n_messages long, n_retweets long, day date"
+
+
+def count_batch(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Add one batch of the feed to the hourly counts in ``store``; running it again changes nothing.
+
+    ``seen`` holds a short row for every message, in a folder per batch and in the
+    order of time, so that reading a few days skips most files. Messages of earlier
+    batches are left out; then the counts of the batch's own days are taken anew.
+    The cost of a batch does not grow with the age of the feed.
+    """
+    spark = batch.sparkSession
+    hour = F.date_trunc("hour", parse_feed_time(F.col("created_at"))).cast("timestamp_ntz")
+    rows = batch.select("msg_id", hour.alias("hour_start"), "lang", F.col("retweeted_id").isNotNull().alias("retweet"))
+    rows = rows.where("hour_start is not null").withColumn("day", F.to_date("hour_start")).dropDuplicates(["msg_id"]).persist()
+    days = days_of(rows)
+    if days:
+        seen = read_written(spark, f"{store}/seen", SEEN_SCHEMA).where(F.col("day").isin(days))
+        new = rows.join(seen.where(F.col("batch") < batch_id), "msg_id", "left_anti")
+        new.repartitionByRange("hour_start", "msg_id").sortWithinPartitions("hour_start").write.mode("overwrite").parquet(f"{store}/seen/batch={batch_id}")
+        seen = read_written(spark, f"{store}/seen", SEEN_SCHEMA).where(F.col("day").isin(days))
+        counts = seen.groupBy("hour_start", "lang", "day").agg(F.count("*").alias("n_messages"), F.count_if("retweet").alias("n_retweets"))
+        replace_days(counts, f"{store}/hourly")
+    rows.unpersist()
+
+
+def count_hourly(feed: DataFrame, store: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+    """Keep the messages per hour and language of a feed in ``store``, however late or often they arrive."""
+    writer = feed.writeStream.foreachBatch(lambda batch, n: count_batch(batch, n, store)).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
+
+
+def hourly_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The stored counts: ``hour_start, lang, n_messages, n_retweets``."""
+    return read_written(spark, f"{store}/hourly", HOURLY_SCHEMA).drop("day")
