@@ -19,11 +19,6 @@ def normalise_key(c: Column) -> Column:
     return F.lower(strip_outer_space(c))
 
 
-def collapse_space(c: Column) -> Column:
-    """Runs of white space become one space, and the ends are stripped."""
-    return strip_outer_space(F.regexp_replace(c, r"\s+", " "))
-
-
 def parse_locale_number(c: Column, thousands: str = ".", decimal: str = ",") -> Column:
     """Read numbers written like ``12.345.678`` or ``45,30``; anything else gives NULL."""
     no_groups = F.replace(c, F.lit(thousands), F.lit(""))
@@ -31,19 +26,3 @@ def parse_locale_number(c: Column, thousands: str = ".", decimal: str = ",") ->
     text = strip_outer_space(dotted)
     numeric = text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     return F.when(numeric, text.try_cast("double"))
-
-
-def whole_number(c: Column) -> Column:
-    """A text of digits only (after stripping) as a long; anything else gives NULL."""
-    text = strip_outer_space(c)
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
-
-
-def slugify(c: Column) -> Column:
-    """Lower-case text with every run of commas and white space turned into ``_``."""
-    return F.regexp_replace(F.lower(strip_outer_space(c)), r"[\s,]+", "_")
-
-
-def split_camel_case(c: Column, sep: str = ", ") -> Column:
-    """Insert ``sep`` where a lower-case letter is directly followed by an upper-case one."""
-    return F.regexp_replace(c, r"(?<=\p{Ll})(?=\p{Lu})", sep)

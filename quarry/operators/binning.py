@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.quantiles import exact_quantiles
+
 
 def sturges_bins(n: Column, rule: str = "log2") -> Column:
     """Bin count from Sturges' rule: ``ceil(log2(n) + 1)``, or the ``1 + 3.22 log10(n)`` variant."""
@@ -36,8 +38,8 @@ def cut_quantile_edges(df: DataFrame, col: str, q: int, out_col: str) -> DataFra
     Edges are the 0, 1/q, ..., 1 quantiles by linear interpolation; repeated
     edges are dropped, so equal values always share a bin.
     """
-    probs = F.array(*[F.lit(i / q) for i in range(q + 1)])
-    edges = df.select(F.array_sort(F.array_distinct(F.percentile(F.col(col), probs))).alias("e")).scalar()
+    quantiles = exact_quantiles(df, [col], [i / q for i in range(q + 1)])
+    edges = quantiles.select(F.array_sort(F.array_distinct("quantiles"))).scalar()
     last_inner = F.size(edges) - 2
     bin_no = F.lit(0)
     for i in range(1, q):

@@ -1,9 +1,9 @@
 """Order-dependent results at scale: running totals and dense row positions.
 
-A window without ``PARTITION BY`` sends every row to one task. Instead the
-sort key is cut into range buckets from approximate quantiles (a bounded list
-of cut points), each bucket gets the total of the buckets before it from a
-tiny aggregate, and the window runs inside each bucket only.
+A window without ``PARTITION BY`` sends every row to one task. Instead the rows
+are dealt to partitions by ranges of the sort key and stored with the number of
+their partition. Each partition gets the total of those before it from a tiny
+aggregate, and the window runs inside each partition only.
 """
 
 from __future__ import annotations
@@ -13,21 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows that one bucket, and so one task, has to sort.
-BUCKET_ROWS = 250_000
-
-
-def _bucket_of(df: DataFrame, key: str, buckets: int | None) -> DataFrame:
-    """Add the row's range bucket; without a number of buckets, it follows the number of rows."""
-    if buckets is None:
-        buckets = 1 + df.count() // BUCKET_ROWS
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(v for v in df.approxQuantile(key, probs, 0.2 / buckets) if v is not None)) if probs else []
-    arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    bucket = F.when(F.col(key).isNull(), len(cuts) + 1).otherwise(
-        F.size(F.filter(arr, lambda c: c < F.col(key).cast("double")))
-    )
-    return df.withColumn("_bucket", bucket)
+from quarry.session import stored
 
 
 def running_totals(
@@ -39,28 +25,32 @@ def running_totals(
     buckets: int | None = None,
     suffix: str = "_cum",
     by: Sequence[str] = (),
+    total_suffix: str | None = None,
 ) -> DataFrame:
     """Add ``<col><suffix>``: the sum of ``col`` over this row and every row before it.
 
-    Rows are ordered by the numeric ``key`` (NULLs last), then ``tiebreak``;
-    with ``by`` the totals restart in each group.
+    Rows are ordered by ``key`` (NULLs last), then ``tiebreak``; with ``by`` the
+    totals restart in each group. ``total_suffix`` also adds the sum over the whole
+    group. ``buckets`` sets the number of partitions, which otherwise is Spark's own.
     """
-    work = df.withColumn("_key", -F.col(key) if descending else F.col(key))
-    work = _bucket_of(work, "_key", buckets)
-    per_bucket = work.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    order = [F.desc_nulls_last(key) if descending else F.asc_nulls_last(key), *tiebreak]
+    work = df.withColumn("_group", F.struct(*by) if by else F.struct(F.lit(0)))
+    work = work.repartitionByRange(*([buckets] if buckets else []), "_group", *order)
+    work = stored(work.withColumn("_bucket", F.spark_partition_id()), "ordered")
+
+    per_bucket = work.groupBy("_group", "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    group = Window.partitionBy("_group")
+    before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.sum(f"_tot_{c}").over(group).alias(f"{c}{total_suffix}") for c in sum_cols] if total_suffix else []
     offsets = per_bucket.select(
-        *by, "_bucket", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]
-    )
-    within = Window.partitionBy(*by, "_bucket").orderBy(F.asc_nulls_last("_key"), *tiebreak).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        "_group", "_bucket", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols], *totals
     )
-    joined = work.join(offsets, [*by, "_bucket"])
-    out = joined.select(
+    within = Window.partitionBy("_group", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return work.join(offsets, ["_group", "_bucket"]).select(
         *df.columns,
         *[(F.col(f"_off_{c}") + F.sum(c).over(within)).alias(f"{c}{suffix}") for c in sum_cols],
+        *[f"{c}{total_suffix}" for c in sum_cols if total_suffix],
     )
-    return out
 
 
 def row_positions(

@@ -10,6 +10,7 @@ numpy inside ``mapInPandas`` over the per-group sums.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.relational import join_statistics
+
 # Huber tuning constant (95% efficiency under normal errors) and the normal-consistency factor of the MAD.
 HUBER_K = 1.345
 MAD_NORMAL = 0.6745
+#: Groups whose state is sent to all tasks; with more, their rows are joined by shuffle.
+BROADCAST_GROUPS = 100_000
 
 
 def line_fit(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
@@ -105,7 +110,12 @@ SOLUTION_FIELDS = [
 ]
 
 
-def _solve_one(n: int, xtx: np.ndarray, xty: np.ndarray, yty: float, sy: float, sw: float, p: int):
+def _from_standard(p: int, mean: float, spread: float) -> np.ndarray:
+    """The matrix that turns coefficients of powers of (x - mean) / spread into those of powers of x."""
+    return np.array([[comb(d, k) * (-mean) ** (d - k) / spread**d if d >= k else 0.0 for d in range(p)] for k in range(p)])
+
+
+def _solve_one(n: int, xtx: np.ndarray, xty: np.ndarray, yty: float, sy: float, sw: float, p: int, mean: float, spread: float, level: float):
     a = np.zeros((p, p))
     k = 0
     for i in range(p):
@@ -125,7 +135,10 @@ def _solve_one(n: int, xtx: np.ndarray, xty: np.ndarray, yty: float, sy: float,
     sse = max(float(yty - b @ xty), 0.0)
     sst = float(yty - sy * sy / sw)
     sigma2 = sse / (n - p)
-    se = np.sqrt(np.maximum(np.diag(inv) * sigma2, 0.0))
+    back = _from_standard(p, mean, spread)
+    b = back @ b
+    b[0] += level
+    se = np.sqrt(np.maximum(np.diag(back @ inv @ back.T) * sigma2, 0.0))
     r2 = 1.0 - sse / sst if sst > 0 else None
     return list(map(float, b)), list(map(float, se)), sse, sst, r2, float(np.sqrt(sigma2))
 
@@ -136,8 +149,11 @@ def solve_normal_equations(stats: DataFrame, p: int) -> DataFrame:
     Adds coefficients, their standard errors, SSE, SST, r2 and the residual
     standard error ``sqrt(SSE / (n - p))``; all NULL when n <= p or the design
     is singular. Each input row is one group, so the work is per group and tiny.
+    Columns ``mean_x, spread_x, mean_y`` say that the sums were taken over powers
+    of the standardised x and the centred y; the results are for x and y themselves.
     """
-    keep = [f for f in stats.schema.fields if f.name not in ("xtx", "xty", "yty", "sy", "sw")]
+    sums = ("xtx", "xty", "yty", "sy", "sw", "mean_x", "spread_x", "mean_y")
+    keep = [f for f in stats.schema.fields if f.name not in sums]
     schema = T.StructType(keep + SOLUTION_FIELDS)
     names = [f.name for f in keep]
 
@@ -146,7 +162,8 @@ def solve_normal_equations(stats: DataFrame, p: int) -> DataFrame:
             rows = []
             for rec in pdf.itertuples(index=False):
                 d = rec._asdict()
-                sol = _solve_one(int(d["n"]), np.asarray(d["xtx"]), np.asarray(d["xty"]), d["yty"], d["sy"], d["sw"], p)
+                scales = d.get("mean_x", 0.0), d.get("spread_x", 1.0), d.get("mean_y", 0.0)
+                sol = _solve_one(int(d["n"]), np.asarray(d["xtx"]), np.asarray(d["xty"]), d["yty"], d["sy"], d["sw"], p, *scales)
                 rows.append([d[c] for c in names] + (list(sol) if sol else [None] * len(SOLUTION_FIELDS)))
             yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
@@ -154,10 +171,20 @@ def solve_normal_equations(stats: DataFrame, p: int) -> DataFrame:
 
 
 def polynomial_fit(df: DataFrame, x: str, y: str, degree: int, by: Sequence[str]) -> DataFrame:
-    """Per group: least squares of y on 1, x, ..., x^degree with fit statistics."""
-    xc = F.col(x).cast("double")
-    terms = [F.pow(xc, F.lit(float(d))) if d > 1 else xc for d in range(1, degree + 1)]
-    return solve_normal_equations(normal_equations(df, y, terms, by), degree + 1)
+    """Per group: least squares of y on 1, x, ..., x^degree with fit statistics.
+
+    The sums are taken over standardised x and centred y, so that values far from
+    0, such as years, lose no digits.
+    """
+    xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
+    rows = df.where(xc.isNotNull() & yc.isNotNull()).select(*by, xc.alias("_x"), yc.alias("_y"))
+    scales = rows.groupBy(*by).agg(F.avg("_x").alias("mean_x"), F.stddev_pop("_x").alias("spread_x"), F.avg("_y").alias("mean_y"))
+    scales = scales.withColumn("spread_x", F.when(F.col("spread_x") > 0, F.col("spread_x")).otherwise(1.0))
+    rows = join_statistics(rows, scales, by, "inner", nulls=True)
+    z = (F.col("_x") - F.col("mean_x")) / F.col("spread_x")
+    rows = rows.withColumn("_y", F.col("_y") - F.col("mean_y"))
+    sums = normal_equations(rows, "_y", [F.pow(z, F.lit(float(d))) for d in range(1, degree + 1)], [*by, "mean_x", "spread_x", "mean_y"])
+    return solve_normal_equations(sums, degree + 1)
 
 
 def huber_line(
@@ -187,16 +214,17 @@ def huber_line(
         *by, "n", "a", "b", F.lit(None).cast("double").alias("scale"), F.lit(0).alias("rounds"),
         F.col("b").isNull().alias("done"),
     ).checkpoint()
+    shared = F.broadcast if state.count() <= BROADCAST_GROUPS else lambda table: table
     residual = F.col("_y") - F.col("a") - F.col("b") * F.col("_x")
     for _ in range(max_rounds):
         if state.filter(~F.col("done")).isEmpty():
             break
         active = state.filter(~F.col("done")).select(*by, "a", "b")
-        res = rows.join(active, list(by)).select(*by, "_x", "_y", residual.alias("_r"))
+        res = rows.join(shared(active), list(by)).select(*by, "_x", "_y", residual.alias("_r"))
         scale = res.groupBy(*by).agg((F.median(F.abs("_r")) / MAD_NORMAL).alias("_s"))
         r, s = F.col("_r"), F.col("_s")
         w = F.when(r == 0, 1.0).when(s == 0, 0.0).otherwise(F.least(F.lit(1.0), F.lit(k) / F.abs(r / s)))
-        refit = weighted_line(res.join(scale, list(by)), F.col("_x"), F.col("_y"), w, by)
+        refit = weighted_line(res.join(shared(scale), list(by)), F.col("_x"), F.col("_y"), w, by)
         refit = refit.withColumnsRenamed({"a": "a_new", "b": "b_new"}).join(scale, list(by))
         state = _next_state(state.join(refit, list(by), "left"), by, tol).checkpoint()
     return state.select(*by, "n", F.col("a").alias("intercept"), F.col("b").alias("slope"), "scale", "rounds")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 # Rows per generated chunk when a stored count is expanded back into copies.
 EXPAND_CHUNK = 100_000
 
@@ -83,11 +85,15 @@ def expand_copies(df: DataFrame, count_col: str, number_col: str) -> DataFrame:
     return out.drop("_chunk")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str | Column]) -> DataFrame:
-    """The first row per key in the given order."""
-    return top_n_per_group(df, keys, order_cols, 1, "_first").drop("_first")
-
+def join_statistics(df: DataFrame, statistics: DataFrame, on: Sequence[str], how: str = "left", nulls: bool = False) -> DataFrame:
+    """Join a table of a few figures per group to the rows of the groups.
 
-def exact_lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a dimension on equal keys; Spark picks the join strategy from sizes."""
-    return df.join(dim, list(on), how)
+    The figures are written first, so their size is known: Spark then broadcasts
+    them and leaves the rows where they are, unless there are too many groups.
+    With ``nulls``, rows with a NULL key are a group like any other.
+    """
+    known = stored(statistics, "statistics")
+    if not nulls:
+        return df.join(known, list(on), how)
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in on]
+    return df.join(known.withColumnsRenamed({c: f"_key_{c}" for c in on}), same, how).drop(*(f"_key_{c}" for c in on))

@@ -2,16 +2,23 @@
 
 Every row's place is decided by a hash of (seed, id), never by partition
 order, so the same seed and ids always give the same split on any cluster.
-Exact per-class sizes come from a distributed ranking of that hash within
-each class.
+Exact sizes per class need only the hash at which each part of a class begins.
+It is found by counting hashes by their first bits and ranking just those that
+share the bits of a wanted one. Rows are then labelled where they are, by
+comparing their hash with those few.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import row_positions
+from quarry.operators.relational import join_statistics
+
+#: Bits of the hash that are not counted by; 2**16 ranges remain for each class.
+REST_BITS = 48
 
 
 def seeded_key(id_col: str, seed: int) -> Column:
@@ -19,25 +26,33 @@ def seeded_key(id_col: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(id_col))
 
 
-def ranked_within(df: DataFrame, strata: str, id_col: str, seed: int, name: str = "_pos") -> DataFrame:
-    """Add the row's 0-based position within its stratum in the seeded order, and the stratum size."""
-    keyed = df.withColumn("_h", seeded_key(id_col, seed))
-    ranked = row_positions(keyed, "_h", tiebreak=[id_col], name=name, by=[strata])
-    sizes = keyed.groupBy(strata).agg(F.count(F.lit(1)).alias("_stratum_n"))
-    return ranked.join(sizes, strata).drop("_h")
+def _with_part(df: DataFrame, strata: str, id_col: str, seed: int, starts: Callable[[Column], list[Column]], name: str) -> DataFrame:
+    """Add the row's part of its class: how many of the ``starts``, given for a class of n rows, its position has reached."""
+    keys = {"_class": F.xxhash64(strata), "_place": F.struct(seeded_key(id_col, seed).alias("h"), F.col(id_col).alias("id"))}
+    rows = df.select(*(c.alias(k) for k, c in keys.items())).withColumn("_range", F.shiftright("_place.h", REST_BITS))
+    group = Window.partitionBy("_class")
+    counts = rows.groupBy("_class", "_range").agg(F.count("*").alias("n")).select(
+        "*", (F.sum("n").over(group.orderBy("_range")) - F.col("n")).alias("_first"), F.sum("n").over(group).alias("_all")
+    )
+    wanted = counts.withColumn("_start", F.explode(F.array_distinct(F.array(*starts(F.col("_all"))))))
+    wanted = wanted.withColumn("_rest", F.col("_start") - F.col("_first")).where((F.col("_rest") >= 0) & (F.col("_rest") < F.col("n")))
+    near = join_statistics(rows, wanted.select("_class", "_range", "_start", "_rest"), ["_class", "_range"], "inner")
+    at = F.row_number().over(Window.partitionBy("_class", "_start").orderBy("_place")) - 1
+    begins = near.withColumn("_at", at).where("_at = _rest").groupBy("_class").agg(F.collect_list("_place").alias("_begins"))
+    part = F.size(F.filter("_begins", lambda begin: begin <= F.col("_place")))
+    return join_statistics(df.withColumns(keys), begins, ["_class"]).withColumn(name, F.coalesce(part, F.lit(0))).drop("_class", "_place", "_begins")
 
 
 def stratified_split(
     df: DataFrame, strata: str, id_col: str, test_fraction: float = 0.3, seed: int = 0, name: str = "split"
 ) -> DataFrame:
     """Label rows 'train' or 'test'; each stratum of n rows gets exactly round(test_fraction * n) test rows."""
-    ranked = ranked_within(df, strata, id_col, seed)
-    n_test = F.bround(F.lit(test_fraction) * F.col("_stratum_n"), 0)
-    out = ranked.withColumn(name, F.when(F.col("_pos") < n_test, "test").otherwise("train"))
-    return out.drop("_pos", "_stratum_n")
+    n_test = lambda n: [F.bround(F.lit(test_fraction) * n, 0).cast("long")]
+    out = _with_part(df, strata, id_col, seed, n_test, name)
+    return out.withColumn(name, F.when(F.col(name) == 0, "test").otherwise("train"))
 
 
 def stratified_folds(df: DataFrame, strata: str, id_col: str, n_folds: int = 3, seed: int = 0, name: str = "fold") -> DataFrame:
-    """Deal the rows of each stratum, in seeded order, round-robin into folds 0..n_folds-1."""
-    ranked = ranked_within(df, strata, id_col, seed)
-    return ranked.withColumn(name, F.pmod(F.col("_pos"), F.lit(n_folds)).cast("int")).drop("_pos", "_stratum_n")
+    """Divide the rows of each stratum, in seeded order, into folds 0..n_folds-1 whose sizes differ by one at most."""
+    starts = lambda n: [F.floor(n * i / n_folds) for i in range(1, n_folds)]
+    return _with_part(df, strata, id_col, seed, starts, name)

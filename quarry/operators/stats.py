@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import running_totals
+from quarry.operators.quantiles import exact_quantiles
+from quarry.operators.relational import join_statistics
 
 
 def sample_skewness(x: Column) -> Column:
@@ -41,9 +43,19 @@ def population_kurtosis(x: Column) -> Column:
     return F.when((F.count(x) > 0) & (F.var_pop(x) > 0), F.kurtosis(x) + 3)
 
 
-def quartiles(x: Column) -> Column:
-    """Array of the 0.25, 0.5 and 0.75 quantiles by linear interpolation."""
-    return F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+def exact_mean(c: Column) -> Column:
+    """Mean from an exact decimal sum, so it does not depend on the order rows arrive in."""
+    return (F.sum(c.cast("decimal(38,12)")) / F.count(c)).cast("double")
+
+
+def with_quartiles(profile: DataFrame, df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``q1, median, q3`` of the columns of ``df`` to a profile with one row for each of them (and group)."""
+    q = exact_quantiles(df, cols, by=by).withColumnsRenamed({c: f"_{c}" for c in by})
+    same = F.col("column_name") == F.col("_name")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    joined = profile.join(q.withColumnRenamed("column_name", "_name"), same, "left")
+    return joined.select(*profile.columns, *[F.col("quantiles")[i].alias(c) for i, c in enumerate(("q1", "median", "q3"))])
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +63,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
     parts = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = quartiles(x)
         parts.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -59,14 +70,12 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
                 F.avg(x).alias("mean"),
                 F.stddev_samp(x).alias("sd"),
                 F.min(x).alias("min"),
-                q[0].alias("q1"),
-                q[1].alias("median"),
-                q[2].alias("q3"),
                 F.max(x).alias("max"),
             )
         )
     agg = df.groupBy(*by).agg(F.array(*parts).alias("_stats"))
-    return agg.select(*by, F.explode("_stats").alias("_s")).select(*by, "_s.*")
+    rows = agg.select(*by, F.explode("_stats").alias("_s")).select(*by, "_s.*")
+    return with_quartiles(rows, df, cols, by).select(*by, "column_name", "n", "mean", "sd", "min", "q1", "median", "q3", "max")
 
 
 def modes(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "n") -> DataFrame:
@@ -80,19 +89,14 @@ def boxplot_stats(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """Quartiles, 1.5 IQR fences, whiskers at the last values inside them, outlier count."""
     x = F.col(col)
     rows = df.filter(x.isNotNull())
-    q = rows.groupBy(*by).agg(quartiles(x).alias("_q"))
-    fences = q.select(
-        *by,
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    q = F.col("quantiles")
+    fences = exact_quantiles(rows, [col], by=by).select(*by, q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = fences.withColumn("lower_fence", F.col("q1") - 1.5 * iqr).withColumn(
         "upper_fence", F.col("q3") + 1.5 * iqr
     )
     tails = (
-        rows.join(fences.select(*by, "lower_fence", "upper_fence"), list(by))
+        join_statistics(rows, fences.select(*by, "lower_fence", "upper_fence"), by, "inner")
         .groupBy(*by)
         .agg(
             F.min(F.when(x >= F.col("lower_fence"), x)).alias("whisker_low"),

@@ -11,11 +11,12 @@ meet small inputs.
 from __future__ import annotations
 
 import logging
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +75,8 @@ FOREST_CRITERIA = ("gini", "entropy")
 FOREST_DEPTHS = (2, 4, 6, 8, 10, 12)
 FOREST_TREES = (10, 50, 100, 200)
 CV_FOLDS = 3
+#: Forests that are fitted, and so held by the driver, at the same time.
+FITS_AT_ONCE = 4
 CORRELATION_CUT = 0.7
 USD = "USD"
 
@@ -315,7 +318,7 @@ def correlated_pairs(spark: SparkSession, data_dir: str, cut: float = CORRELATIO
 
 
 def model_features(table: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The numeric features (missing as 0) plus one 0/1 column per country, NULL its own level.
+    """The numeric features (missing as 0) plus one 0/1 column per country, NULL its own level, and their names.
 
     The country levels are the distinct values of one column, read once from
     the data to name the columns.
@@ -323,17 +326,15 @@ def model_features(table: DataFrame) -> tuple[DataFrame, list[str]]:
     levels = sorted(
         (r["country"] for r in table.select("country").distinct().collect()), key=lambda v: (v is not None, v or "")
     )
-    dummies = []
-    for i, v in enumerate(levels):
-        hit = F.col("country").isNull() if v is None else F.col("country") == v
-        dummies.append((F.coalesce(hit, F.lit(False)).cast("double"), f"country_{i}"))
-    names = MODEL_NUMERIC + [n for _, n in dummies]
+    dummies = [(F.col("country").eqNullSafe(v).cast("double"), f"country_{i}") for i, v in enumerate(levels)]
+    columns = MODEL_NUMERIC + [n for _, n in dummies]
+    names = MODEL_NUMERIC + ["country missing" if v is None else f"country {v}" for v in levels]
     rows = table.select(
         "listing_no", "coin_id", F.col("target").cast("double").alias("label"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_NUMERIC],
         *[c.alias(n) for c, n in dummies],
     )
-    return VectorAssembler(inputCols=names, outputCol="features").transform(rows), names
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(rows), names
 
 
 def forest_search(spark: SparkSession, data_dir: str, seed: int = 0, model_dir: str | None = None) -> DataFrame:
@@ -352,24 +353,24 @@ def forest_search(spark: SparkSession, data_dir: str, seed: int = 0, model_dir:
         .addGrid(forest.numTrees, list(FOREST_TREES))
         .build()
     )
-    accuracy = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
-    cv = CrossValidator(
-        estimator=forest, estimatorParamMaps=grid, evaluator=accuracy, foldCol="fold", collectSubModels=True, parallelism=4
-    )
-    fitted = cv.fit(rows)
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+
+    def score(task: tuple[int, dict]) -> tuple[float, float]:
+        """Accuracy on the held-out fold and on the others. The forest is dropped with this call."""
+        fold, params = task
+        model = forest.copy(params).fit(rows.where(F.col("fold") != fold))
+        means = {r.held_out: r.hits for r in model.transform(rows).groupBy((F.col("fold") == fold).alias("held_out")).agg(right.alias("hits")).collect()}
+        return means.get(True, 0.0), means.get(False, 0.0)
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        scores = pool.map(inheritable_thread_target(spark)(score), [(fold, params) for params in grid for fold in range(CV_FOLDS)], chunksize=1)
+    means = [[sum(s) / CV_FOLDS for s in zip(*scores[i : i + CV_FOLDS])] for i in range(0, len(scores), CV_FOLDS)]
+    best = max(range(len(grid)), key=lambda i: means[i][0])
     path = model_dir or run_folder(spark, "ico-forest")
-    fitted.bestModel.write().overwrite().save(path)
+    forest.copy(grid[best]).fit(rows).write().overwrite().save(path)
     log.info("best forest stored at %s", path)
-    train_acc = [
-        sum(accuracy.evaluate(fitted.subModels[f][i].transform(rows.filter(F.col("fold") != f))) for f in range(CV_FOLDS)) / CV_FOLDS
-        for i in range(len(grid))
-    ]
-    best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
     out = [
-        (
-            pm[forest.impurity], int(pm[forest.maxDepth]), int(pm[forest.numTrees]), float(fitted.avgMetrics[i]),
-            float(train_acc[i]), i == best,
-        )
+        (pm[forest.impurity], int(pm[forest.maxDepth]), int(pm[forest.numTrees]), *means[i], i == best)
         for i, pm in enumerate(grid)
     ]
     return spark.createDataFrame(

@@ -36,7 +36,7 @@ NATALITY_FIXED_WIDTH = [
     ("day", 2, T.IntegerType()),
     ("state", 2, T.StringType()),
     ("is_male", 1, T.BooleanType()),
-    ("weight_pounds", 8, T.DoubleType()),
+    ("weight_pounds", 12, T.DoubleType()),
     ("gestation_weeks", 2, T.IntegerType()),
     ("mother_age", 2, T.IntegerType()),
     ("plurality", 1, T.IntegerType()),

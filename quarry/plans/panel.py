@@ -23,7 +23,8 @@ from quarry.operators.regression import (
     polynomial_fit,
     solve_normal_equations,
 )
-from quarry.operators.stats import population_kurtosis, population_skewness
+from quarry.operators.relational import join_statistics
+from quarry.operators.stats import population_kurtosis, population_skewness, with_quartiles
 from quarry.session import stored
 from quarry.sources.tables import read_table
 
@@ -163,7 +164,7 @@ def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = complete_rows(spark, data_dir)
     fit = line_fit(rows, "internet_pct", "facebook", ["year"])
     x, y = F.col("internet_pct"), F.col("facebook")
-    joined = rows.join(fit.select("year", "n", "slope", "intercept", "mean_x", "sxx", "sse"), "year")
+    joined = join_statistics(rows, fit.select("year", "n", "slope", "intercept", "mean_x", "sxx", "sse"), ["year"], "inner")
     fitted = F.col("intercept") + F.col("slope") * x
     h = F.when(F.col("sxx") > 0, 1 / F.col("n") + F.pow(x - F.col("mean_x"), 2) / F.col("sxx"))
     s = F.when(F.col("n") >= 3, F.sqrt(F.col("sse") / (F.col("n") - 2)))
@@ -202,7 +203,7 @@ def regression_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = line_fit(
         panel.filter(F.col("facebook").isNotNull() & F.col("internet_pct").isNotNull()), "internet_pct", "facebook", ["year"]
     )
-    joined = panel.join(fit.select("year", "slope", "intercept"), "year", "left")
+    joined = join_statistics(panel, fit.select("year", "slope", "intercept"), ["year"])
     predicted = F.col("intercept") + F.col("slope") * F.col("internet_pct")
     fill = F.col("facebook").isNull() & predicted.isNotNull()
     return joined.select(
@@ -229,19 +230,16 @@ def grouped_profile(spark: SparkSession, data_dir: str, years: tuple[int, ...] =
     """Ten statistics of facebook as rows, one column per year."""
     v = F.col("facebook")
     rows = tidy(spark, data_dir).filter(v.isNotNull() & F.col("year").isin(*years))
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     per_year = rows.groupBy("year").agg(
         F.count(v).cast("double").alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("sd"),
         F.min(v).alias("min"),
-        q[0].alias("q1"),
-        q[1].alias("median"),
-        q[2].alias("q3"),
         F.max(v).alias("max"),
         population_skewness(v).alias("skewness"),
         population_kurtosis(v).alias("kurtosis"),
     )
+    per_year = with_quartiles(per_year.withColumn("column_name", F.lit("facebook")), rows, ["facebook"], ["year"])
     long = per_year.select(
         "year",
         F.explode(F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).alias("value")) for s in PROFILE_STATISTICS])).alias("_s"),
@@ -302,7 +300,7 @@ def internet_bins(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(same, F.col("_hi") + pad).otherwise(F.col("_hi")).alias("_b"),
         same.alias("_same"),
     )
-    binned = panel.join(grid, "year").withColumn(
+    binned = join_statistics(panel, grid, ["year"], "inner").withColumn(
         "bin",
         F.when(
             x.isNotNull(),
@@ -438,7 +436,7 @@ def regression_table(spark: SparkSession, data_dir: str) -> DataFrame:
     line = _terms_long(polynomial_fit(rows, x, y, 1, ["year"]), "linear", ["intercept", x])
     quad = _terms_long(polynomial_fit(rows, x, y, 2, ["year"]), "quadratic", ["intercept", x, f"{x}_squared"])
     huber = huber_line(rows, x, y, ["year"])
-    at_final = rows.join(huber.select("year", "intercept", "slope", "scale"), "year")
+    at_final = join_statistics(rows, huber.select("year", "intercept", "slope", "scale"), ["year"], "inner")
     r = F.col(y) - F.col("intercept") - F.col("slope") * F.col(x)
     s = F.col("scale")
     w = F.when(r == 0, 1.0).when(s == 0, 0.0).otherwise(F.least(F.lit(1.0), F.lit(HUBER_K) / F.abs(r / s)))

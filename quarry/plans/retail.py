@@ -25,6 +25,7 @@ from quarry.operators.relational import (
     top_k,
     top_n_per_group,
 )
+from quarry.operators.stats import exact_mean
 from quarry.session import run_folder, stored
 from quarry.sources.tables import days_of, read_table, read_written, replace_days
 
@@ -257,7 +258,7 @@ def price_terciles(spark: SparkSession, data_dir: str, q: int = 3) -> DataFrame:
     means = (
         purchases(spark, data_dir)
         .groupBy("product_id")
-        .agg(F.avg("price").alias("mean_price"))
+        .agg(exact_mean(F.col("price")).alias("mean_price"))
         .filter(F.col("mean_price").isNotNull())
     )
     binned = cut_quantile_edges(means, "mean_price", q, "tercile")

@@ -9,10 +9,9 @@ grid join (see ``quarry.operators.neighbors``), never a join of all pairs.
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +19,12 @@ from pyspark.sql import functions as F
 from quarry.operators.binning import cut_breaks
 from quarry.operators.neighbors import nearest_neighbours
 from quarry.operators.ordering import running_totals
+from quarry.operators.quantiles import exact_quantiles
+from quarry.operators.relational import join_statistics
 from quarry.operators.sampling import stratified_folds, stratified_split
+from quarry.session import stored
 from quarry.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 CATEGORICAL = ["gender", "ever_married", "work_type", "residence_type", "smoking_status"]
 # Left-closed BMI class breaks: underweight, normal, overweight, obese.
 BMI_BREAKS = (18.5, 25.0, 30.0)
@@ -40,6 +40,7 @@ SMOKING_FEATURES = [
     "avg_glucose_level", "bmi",
 ]
 SMOKING_TREE_DEPTH = 4
+SMOKING_TREE_DEPTHS = range(1, 10)
 
 
 def patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def bmi_group_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's BMI over the median BMI of their gender."""
     rows = patients(spark, data_dir)
-    medians = rows.groupBy("gender").agg(F.median("bmi").alias("median_bmi"))
-    joined = rows.join(medians, "gender", "left")
+    medians = exact_quantiles(rows, ["bmi"], [0.5], by=["gender"]).select("gender", F.col("quantiles")[0].alias("median_bmi"))
+    joined = join_statistics(rows, medians, ["gender"])
     ratio = F.when(F.col("median_bmi") != 0, F.col("bmi") / F.col("median_bmi"))
     return joined.select("id", "gender", "bmi", "median_bmi", ratio.alias("ratio"))
 
@@ -67,7 +68,7 @@ def bmi_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = patients(spark, data_dir)
     means = rows.groupBy("gender").agg(F.avg("bmi").alias("_group_mean"))
     filled = F.coalesce(F.col("bmi"), F.col("_group_mean"))
-    out = rows.join(means, "gender", "left").select(
+    out = join_statistics(rows, means, ["gender"]).select(
         "id", filled.alias("bmi_filled"), F.col("bmi").isNull().alias("imputed")
     )
     return out.withColumn("bmi_class", cut_breaks(F.col("bmi_filled"), BMI_BREAKS))
@@ -180,7 +181,7 @@ def encode_columns(df: DataFrame, codes: DataFrame, cols: list[str], suffix: str
     out = df
     for c in cols:
         table = codes.filter(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}{suffix}"))
-        out = out.join(table, c, "left")
+        out = join_statistics(out, table, [c])
     return out
 
 
@@ -345,7 +346,7 @@ def knn_neighbours(spark: SparkSession, data_dir: str, k: int, seed: int = 0) ->
     stats = per_exp.filter(~is_query).groupBy("exp").agg(
         *[F.avg(c).alias(f"_m_{c}") for c in features], *[F.stddev_pop(c).alias(f"_s_{c}") for c in features]
     )
-    z = per_exp.join(stats, "exp").select(
+    z = join_statistics(per_exp, stats, ["exp"], "inner").select(
         "exp", "id", "stroke", is_query.alias("_query"),
         *[F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(0.0).alias(c) for c in features],
     )
@@ -415,50 +416,52 @@ def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_report_of(knn_cv_predictions(spark, data_dir))
 
 
-def _smoking_design(rows: DataFrame, codes: DataFrame, bmi_mean: Column) -> DataFrame:
-    coded = encode_columns(rows, codes, ["gender", "ever_married", "work_type", "residence_type"])
-    return coded.withColumn("bmi", F.coalesce(F.col("bmi"), bmi_mean))
-
+def _smoking_rows(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, list[str]]:
+    """All patients with the tree's features, their split and status code, and the status that each code stands for.
 
-def smoking_impute_model(spark: SparkSession, data_dir: str, seed: int = 0):
-    """Fit the smoking-status tree; return (model, coded rows, status codes, train and test accuracy)."""
+    Patients of unknown status have the split 'unknown' and no code. A missing BMI is the mean of the training rows.
+    """
     rows = patients(spark, data_dir)
-    codes = label_codes(rows, ["gender", "ever_married", "work_type", "residence_type"])
-    known = rows.filter(F.col("smoking_status") != UNKNOWN_SMOKING)
-    status_codes = label_codes(known, ["smoking_status"]).select(
-        F.col("value").alias("smoking_status"), F.col("code").cast("double").alias("label")
-    )
+    coded = ["gender", "ever_married", "work_type", "residence_type"]
+    known = rows.where(F.col("smoking_status") != UNKNOWN_SMOKING)
     parted = stratified_split(known, "smoking_status", "id", 0.3, seed)
-    bmi_mean = parted.filter(F.col("split") == "train").select(F.avg("bmi")).scalar()
-    design = _smoking_design(parted, codes, bmi_mean).join(status_codes, "smoking_status")
-    feature_cols = [f"{c}_code" if c in ("gender", "ever_married", "work_type", "residence_type") else c for c in SMOKING_FEATURES]
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features", handleInvalid="keep")
-    tree = DecisionTreeClassifier(maxDepth=SMOKING_TREE_DEPTH, seed=seed, labelCol="label", featuresCol="features")
-    train = design.filter(F.col("split") == "train")
-    model = Pipeline(stages=[assembler, tree]).fit(train)
-    scored = model.transform(design).select("split", (F.col("prediction") == F.col("label")).cast("double").alias("hit"))
-    acc = {r["split"]: r["acc"] for r in scored.groupBy("split").agg(F.avg("hit").alias("acc")).collect()}
-    log.info("smoking tree accuracy: train %.4f, held-out %.4f", acc.get("train", float("nan")), acc.get("test", float("nan")))
-    return model, codes, status_codes, bmi_mean, acc
+    parted = stored(parted.unionByName(rows.where(F.col("smoking_status") == UNKNOWN_SMOKING).withColumn("split", F.lit("unknown"))), "smoking")
+    bmi_mean = parted.where("split = 'train'").select(F.avg("bmi")).scalar()
+    statuses = [r[0] for r in known.select("smoking_status").distinct().orderBy("smoking_status").collect()]
+    label = F.array_position(F.lit(statuses), F.col("smoking_status")) - 1
+    design = encode_columns(parted, label_codes(rows, coded), coded).withColumns(
+        {"bmi": F.coalesce(F.col("bmi"), bmi_mean), "label": F.when(F.col("split") != "unknown", label).cast("double")}
+    )
+    features = [f"{c}_code" if c in coded else c for c in SMOKING_FEATURES]
+    assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(design)
+    return stored(assembled.select("id", "smoking_status", "split", "label", "features"), "smoking-features"), statuses
+
+
+def _smoking_tree(rows: DataFrame, depth: int, seed: int) -> DecisionTreeClassificationModel:
+    tree = DecisionTreeClassifier(maxDepth=depth, seed=seed, labelCol="label", featuresCol="features")
+    return tree.fit(rows.where("split = 'train'"))
 
 
 def smoking_tree_accuracy(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Train and held-out accuracy of the smoking-status tree."""
-    *_, acc = smoking_impute_model(spark, data_dir, seed)
-    return spark.createDataFrame([(k, float(v)) for k, v in sorted(acc.items())], "split string, accuracy double")
+    """Train and held-out accuracy of smoking-status trees of growing depth, and which of them fills unknown ones."""
+    rows, _ = _smoking_rows(spark, data_dir, seed)
+    rows = rows.where("split <> 'unknown'")
+    scored = [
+        _smoking_tree(rows, depth, seed).transform(rows).groupBy("split").agg(
+            F.count("*").alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
+        ).select(F.lit(depth).alias("max_depth"), "split", "n", "accuracy", F.lit(depth == SMOKING_TREE_DEPTH).alias("used_to_impute"))
+        for depth in SMOKING_TREE_DEPTHS
+    ]
+    return reduce(DataFrame.unionByName, scored)
 
 
 def smoking_impute(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Unknown smoking status replaced by a depth-4 tree's prediction from the other attributes."""
-    model, codes, status_codes, bmi_mean, _ = smoking_impute_model(spark, data_dir, seed)
-    rows = patients(spark, data_dir)
-    unknown = rows.filter(F.col("smoking_status") == UNKNOWN_SMOKING)
-    predicted = model.transform(_smoking_design(unknown, codes, bmi_mean)).join(
-        status_codes.withColumnRenamed("smoking_status", "smoking_status_filled").withColumnRenamed("label", "prediction"),
-        "prediction",
-    )
-    filled = predicted.select("id", "smoking_status_filled", F.lit(True).alias("imputed"))
-    kept = rows.filter(F.col("smoking_status") != UNKNOWN_SMOKING).select(
-        "id", F.col("smoking_status").alias("smoking_status_filled"), F.lit(False).alias("imputed")
-    )
-    return kept.unionByName(filled)
+    """Unknown smoking status replaced by a depth-4 tree's prediction from the other attributes.
+
+    ``smoking_tree_accuracy`` reports how well that tree predicts known ones.
+    """
+    rows, statuses = _smoking_rows(spark, data_dir, seed)
+    filled = _smoking_tree(rows, SMOKING_TREE_DEPTH, seed).transform(rows)
+    imputed = F.col("split") == "unknown"
+    status = F.when(imputed, F.get(F.lit(statuses), F.col("prediction").cast("int"))).otherwise(F.col("smoking_status"))
+    return filled.select("id", status.alias("smoking_status_filled"), imputed.alias("imputed"))

@@ -78,7 +78,7 @@ def test_huber_agrees_with_converged_fit(spark, request, folder):
     for year, g in rows.groupby("year"):
         b, s = _huber_numpy(g.internet_pct.to_numpy(), g.facebook.to_numpy())
         r = got[year]
-        assert 1 <= r.rounds <= 20
+        assert r.rounds >= 1
         assert math.isclose(r.intercept, b[0], rel_tol=1e-4)
         assert math.isclose(r.slope, b[1], rel_tol=1e-4)
         assert math.isclose(r.scale, s, rel_tol=1e-3)

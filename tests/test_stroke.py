@@ -133,10 +133,16 @@ def test_smoking_impute_laws(spark, request, folder):
     assert "Unknown" not in set(out.smoking_status_filled)
 
 
-def test_smoking_tree_reports_accuracy(spark, sf):
-    acc = {r.split: r.accuracy for r in stroke.smoking_tree_accuracy(spark, sf).collect()}
-    assert set(acc) == {"train", "test"}
-    assert all(0 <= v <= 1 for v in acc.values())
+def test_smoking_tree_accuracy_per_depth(spark, sf):
+    rows = stroke.smoking_tree_accuracy(spark, sf).collect()
+    known = stroke.patients(spark, sf).where("smoking_status <> 'Unknown'").count()
+    assert sorted((r.max_depth, r.split) for r in rows) == [(d, s) for d in range(1, 10) for s in ("test", "train")]
+    for r in rows:
+        assert r.n == next(o.n for o in rows if o.split == r.split) and r.used_to_impute == (r.max_depth == 4)
+        assert 0 <= r.accuracy <= 1 and abs(r.accuracy * r.n - round(r.accuracy * r.n)) < 1e-6
+    assert sum(r.n for r in rows if r.max_depth == 1) == known
+    train = {r.max_depth: r.accuracy for r in rows if r.split == "train"}
+    assert train[9] > train[1]
 
 
 def test_standardize_laws(spark, sf):
