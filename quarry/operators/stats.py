@@ -175,6 +175,28 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def null_patterns(df: DataFrame) -> DataFrame:
+    """``missing, n_missing, n, share``: which columns are NULL together, as sorted names joined by ',', and in how many rows.
+
+    Each row becomes a bit mask, so only the few masks that occur are shuffled.
+    """
+    names = sorted(df.columns)
+    parts = [names[i : i + 63] for i in range(0, len(names), 63)]
+    masks = [sum((F.when(F.col(c).isNull(), 1 << i).otherwise(0).cast("long") for i, c in enumerate(part)), F.lit(0)).alias(f"_m{p}") for p, part in enumerate(parts)]
+    counts = df.groupBy(*masks).agg(F.count("*").alias("n"))
+    hit = [F.when(F.col(f"_m{p}").bitwiseAND(F.lit(1 << i).cast("long")) != 0, c) for p, part in enumerate(parts) for i, c in enumerate(part)]
+    found = F.array_compact(F.array(*hit))
+    return counts.select(
+        F.array_join(found, ",").alias("missing"), F.size(found).alias("n_missing"), "n", (F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(0)))).alias("share")
+    )
+
+
+def most_frequent(df: DataFrame, col: str) -> Column:
+    """The most frequent non-NULL value of a column, ties to the smaller, for use in other expressions."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n"))
+    return counts.agg(F.min_by(col, F.struct(-F.col("n"), F.col(col)))).scalar()
+
+
 def kernel_density(df: DataFrame, col: str, points: int = 200, adjust: float = 1.0) -> DataFrame:
     """Gaussian kernel density on an even grid of ``points`` from min - 3h to max + 3h.
 

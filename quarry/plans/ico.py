@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 from quarry.functions.text import normalise_key, strip_outer_space
 from quarry.operators.sampling import stratified_folds
-from quarry.operators.stats import correlation_matrix
-from quarry.session import run_folder
+from quarry.operators.stats import correlation_matrix, null_patterns, null_profile
+from quarry.session import run_folder, stored
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -78,6 +78,12 @@ CV_FOLDS = 3
 #: Forests that are fitted, and so held by the driver, at the same time.
 FITS_AT_ONCE = 4
 CORRELATION_CUT = 0.7
+#: Share of missing values above which a column is of no use for modelling.
+SPARSE_SHARE = 0.3
+QUOTES = {
+    "price": "current_price", "market_cap": "market_cap", "fully_diluted_valuation": "fully_diluted_valuation",
+    "market_cap_change_24h": "market_cap_change_24h_in_currency",
+}
 USD = "USD"
 
 
@@ -305,6 +311,49 @@ def dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     return read_semicolon_csv(spark, path, DATASET_SCHEMA)
 
 
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the modelling table, with the six-month return, are missing together, and how often."""
+    later = price_returns(spark, data_dir).select("listing_no", "coin_id", "return_m6")
+    return null_patterns(build_dataset(spark, data_dir).join(later, ["listing_no", "coin_id"], "left"))
+
+
+def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matched sale with all that is known about it: listing, price, market, returns and search interest."""
+    rows = coin_match(spark, data_dir)
+    for table in (listing, price_usd, launch_interest):
+        rows = rows.join(table(spark, data_dir), "listing_no", "left")
+    return rows.join(market_features(spark, data_dir), "coin_id", "left").join(price_returns(spark, data_dir), ["listing_no", "coin_id"], "left")
+
+
+def sparse_columns(spark: SparkSession, data_dir: str, limit: float = SPARSE_SHARE, out_dir: str | None = None) -> DataFrame:
+    """The share of missing values in every column of the wide table, and whether the column is kept.
+
+    The table is stored in ``out_dir`` without the columns that miss more than
+    ``limit`` of their values. ``return_m3`` always stays, as the label comes from it.
+    """
+    wide = stored(wide_table(spark, data_dir), "wide-table")
+    share = F.col("pct_null") / 100
+    kept = F.coalesce(share <= limit, F.lit(True)) | (F.col("column_name") == "return_m3")
+    report = stored(null_profile(wide).select("column_name", "n_null", share.alias("null_share"), kept.alias("kept")), "sparse-columns")
+    names = {r.column_name for r in report.where("kept").collect()}
+    wide.select([c for c in wide.columns if c in names]).write.mode("overwrite").parquet(out_dir or run_folder(spark, "dense-table"))
+    return report
+
+
+def currency_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's price, market value, diluted value and daily change in every currency that its payload quotes."""
+    schema = ", ".join(f"`{c}`: map<string, variant>" for c in QUOTES.values())
+    quotes = F.from_json("payload", f"market_data struct<{schema}>").market_data
+    rows = read_table(spark, data_dir, "coins").select("coin_id", *(quotes[source].alias(c) for c, source in QUOTES.items()))
+    codes = F.array_distinct(F.flatten(F.array(*(F.coalesce(F.map_keys(c), F.array().cast("array<string>")) for c in QUOTES))))
+
+    def amount(c: str) -> Column:
+        value = F.try_element_at(c, F.col("currency"))
+        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.try_variant_get(value, "$", "double")).alias(c)
+
+    return rows.withColumn("currency", F.explode(codes)).select("coin_id", "currency", *(amount(c) for c in QUOTES))
+
+
 def correlated_pairs(spark: SparkSession, data_dir: str, cut: float = CORRELATION_CUT) -> DataFrame:
     """Ordered pairs of distinct modelling columns with |r| above ``cut`` and each column's missing share."""
     table = build_dataset(spark, data_dir).checkpoint()

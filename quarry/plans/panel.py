@@ -8,7 +8,7 @@ aggregated sums, so the rows of a year never have to meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import t_test_p
@@ -159,27 +159,27 @@ def robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Residual, leverage, standardised residual and Cook's distance of every fitted row."""
-    rows = complete_rows(spark, data_dir)
+def _diagnosed(rows: DataFrame) -> DataFrame:
+    """Rows with the fitted value, residual, leverage and standardised residual of their year's line."""
     fit = line_fit(rows, "internet_pct", "facebook", ["year"])
     x, y = F.col("internet_pct"), F.col("facebook")
     joined = join_statistics(rows, fit.select("year", "n", "slope", "intercept", "mean_x", "sxx", "sse"), ["year"], "inner")
     fitted = F.col("intercept") + F.col("slope") * x
     h = F.when(F.col("sxx") > 0, 1 / F.col("n") + F.pow(x - F.col("mean_x"), 2) / F.col("sxx"))
     s = F.when(F.col("n") >= 3, F.sqrt(F.col("sse") / (F.col("n") - 2)))
-    out = joined.select(
-        "area",
-        "year",
-        fitted.alias("fitted"),
-        (y - fitted).alias("residual"),
-        h.alias("leverage"),
-        s.alias("_s"),
-    )
+    out = joined.select(*rows.columns, fitted.alias("fitted"), (y - fitted).alias("residual"), h.alias("leverage"), s.alias("_s"))
     std = F.when((F.col("_s") > 0) & (F.col("leverage") < 1), F.col("residual") / (F.col("_s") * F.sqrt(1 - F.col("leverage"))))
-    cooks = F.pow(std, 2) * F.col("leverage") / (2 * (1 - F.col("leverage")))
-    out = out.select("area", "year", "fitted", "residual", "leverage", std.alias("std_residual"), cooks.alias("cooks_distance"))
-    return out.withColumn("influential", F.coalesce(F.col("cooks_distance") > 1, F.lit(False)))
+    return out.withColumn("std_residual", std).drop("_s")
+
+
+def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual, leverage, standardised residual and Cook's distance of every fitted row."""
+    cooks = F.pow("std_residual", 2) * F.col("leverage") / (2 * (1 - F.col("leverage")))
+    out = _diagnosed(complete_rows(spark, data_dir)).withColumn("cooks_distance", cooks)
+    return out.select(
+        "area", "year", "fitted", "residual", "leverage", "std_residual", "cooks_distance",
+        F.coalesce(F.col("cooks_distance") > 1, F.lit(False)).alias("influential"),
+    )
 
 
 REGRESSION_DIAGNOSTICS_SQL = f"""
@@ -197,6 +197,44 @@ FROM e
 """
 
 
+def refit_without_suspects(spark: SparkSession, data_dir: str, limit: float = 2.0) -> DataFrame:
+    """Each year's line over all rows, and once more without those whose standardised residual is beyond ``limit``."""
+    rows = _diagnosed(complete_rows(spark, data_dir)).select("year", "internet_pct", "facebook", "std_residual")
+    fits = F.when(F.abs("std_residual") > limit, F.array(F.lit("all"))).otherwise(F.array(F.lit("all"), F.lit("trimmed")))
+    lines = line_fit(rows.withColumn("fit", F.explode(fits)), "internet_pct", "facebook", ["year", "fit"])
+    left_out = F.max("n").over(Window.partitionBy("year")) - F.col("n")
+    return lines.select("year", "fit", "n", left_out.alias("n_excluded"), "slope", "intercept", "r2")
+
+
+REFIT_WITHOUT_SUSPECTS_SQL = f"""
+WITH d AS ({REGRESSION_DIAGNOSTICS_SQL}), {_TIDY_CTE},
+r AS (SELECT panel.*, coalesce(abs(std_residual) > 2, false) AS suspect FROM panel JOIN d USING (area, year)),
+f AS (SELECT *, 'all' AS fit FROM r UNION ALL SELECT *, 'trimmed' FROM r WHERE NOT suspect)
+SELECT year, fit, count(*) AS n, (SELECT count(*) FROM r WHERE r.year = f.year AND suspect AND f.fit = 'trimmed') AS n_excluded,
+       regr_slope(facebook, internet_pct) AS slope, regr_intercept(facebook, internet_pct) AS intercept, regr_r2(facebook, internet_pct) AS r2
+FROM f GROUP BY year, fit
+"""
+
+
+IMPUTED_LINES = ("complete", "regression", "mean")
+
+
+def imputation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's line over the complete rows, and with missing internet use filled by regression or by the mean."""
+    panel = tidy(spark, data_dir)
+    x, y = F.col("internet_pct"), F.col("facebook")
+    inverse = line_fit(panel, "facebook", "internet_pct", ["year"]).select("year", "slope", "intercept", F.col("n").alias("n_complete"))
+    means = panel.groupBy("year").agg(F.avg(x).alias("mean")).join(inverse, "year").where("n_complete > 0")
+    rows = join_statistics(panel.where(y.isNotNull()), means, ["year"], "inner")
+    fills = [x, F.coalesce(x, F.col("intercept") + F.col("slope") * y), F.coalesce(x, F.col("mean"))]
+    filled = F.array(*(F.struct(F.lit(m).alias("method"), f.alias("x")) for m, f in zip(IMPUTED_LINES, fills)))
+    rows = rows.select("year", "facebook", x.isNull().alias("gap"), F.inline(filled)).where("x is not null")
+    gaps = rows.groupBy("year", "method").agg(F.count_if("gap").alias("n_filled"))
+    error = F.when(F.col("n") >= 3, F.sqrt(F.col("sse") / (F.col("n") - 2)))
+    lines = line_fit(rows, "x", "facebook", ["year", "method"]).join(gaps, ["year", "method"])
+    return lines.select("year", "method", "n", "n_filled", "intercept", "slope", "r2", error.alias("residual_se"))
+
+
 def regression_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing facebook values filled from the same year's line on internet_pct."""
     panel = tidy(spark, data_dir)

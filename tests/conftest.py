@@ -14,7 +14,7 @@ from quarry.session import local_session
 
 TABLES = [
     "purchases", "stock", "natality", "films", "patients", "indicator_panel", "coin_offerings", "coins",
-    "coin_prices", "search_interest", "accounts", "posts", "documents", "embeddings", "pages",
+    "coin_prices", "search_interest", "accounts", "posts", "documents", "embeddings", "pages", "digit_images", "garment_images",
 ]
 
 
