@@ -7,14 +7,17 @@ equal sets form one class, and one of each class takes part in the join:
    Their documents are compared by their minwise tokens: small nodes as a whole,
    large ones in parts that share some pivots. This groups the documents that
    may be similar.
-2. A large node whose documents are not all in one group yet branches by further
-   tokens, and the documents of different groups are compared in the leaves.
+2. In a large node whose documents are not all in one group yet, the others are
+   compared with its largest group, once for all nodes that they share with it.
+   Where they are many, they and the group first branch by further tokens, and are
+   compared in the leaves.
 3. Full shingle sets are compared inside each group, and only these comparisons
    make links. A large group is again compared in parts with pivots first; then
    each document outside its largest component is compared with all others.
 
 At the default settings a pair at the threshold shares a first node in all but
-about one of 10**8 cases. No step emits the pairs of a group: each part reports
+about one of 10**8 cases, and agrees in enough minwise tokens to reach the full
+sets in all but about one of 10**6. No step emits the pairs of a group: each part reports
 at most one row per document, the smallest one that it is linked with. Documents
 that are known to be connected are not compared again, so a large group of near
 copies costs in proportion to its size.
@@ -40,6 +43,10 @@ BRANCHES = 2
 DEPTH = 4
 LEAF = 200
 PIVOTS = 20
+#: How far the share of equal minwise tokens may be below the threshold.
+SLACK = 0.2
+#: Documents outside a node's largest group from which on they branch before they are compared.
+MANY = 5 * LEAF
 
 
 def _minwise(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -122,12 +129,13 @@ def _first_nodes(reps: DataFrame) -> DataFrame:
 def _leaves(level: DataFrame, reps: DataFrame) -> DataFrame:
     """``node, doc, component``: the leaves below the nodes of ``level`` that hold more than one component.
 
-    A node branches BRANCHES ways per level until it holds at most LEAF documents, or is DEPTH levels deep.
+    A node branches as often as the roots do, and BRANCHES ways on further levels, until it
+    holds at most LEAF documents or is DEPTH levels deep.
     """
     leaves = None
     for depth in range(2, DEPTH + 1):
         picks = []
-        for i in range(BRANCHES):
+        for i in range(TREES * BRANCHES if depth == 2 else BRANCHES):
             at = F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
             picks.append(F.struct(F.xxhash64("node", at, F.get("tokens", at)).alias("node")))
         level = level.join(reps.select("doc", "tokens"), "doc").select("doc", "component", F.explode(F.array(*picks)).alias("r")).select("r.node", "doc", "component")
@@ -149,9 +157,26 @@ def _linked(parts: DataFrame, group: str, contents: DataFrame, compare) -> DataF
     return stored(rows.mapInArrow(compare, "a long, b long"), "links")
 
 
+def _by_main_group(large: DataFrame) -> DataFrame:
+    """``node, doc, component`` with all nodes of the same largest component as one, so that its documents are listed once."""
+    sizes = large.groupBy("node", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    return large.join(main, "node").select(F.col("main").alias("node"), "doc", "component").distinct()
+
+
+def _crowded(nodes: DataFrame) -> DataFrame:
+    """The nodes of ``_by_main_group`` with MANY documents outside their largest component."""
+    return nodes.where("component <> node").groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > MANY).select("node")
+
+
 def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
-    """The components ``id, component`` after more links between them."""
-    return found if links.isEmpty() else connected_components(links.union(found.select("id", "component")))
+    """The components ``id, component`` after more links ``a, b`` between them or with documents that had none."""
+    if links.isEmpty():
+        return found
+    merged = stored(connected_components(links), "merged")
+    moved = found.join(merged.select(F.col("id").alias("component"), F.col("component").alias("to")), "component", "left")
+    new = merged.join(found.select("id"), "id", "left_anti")
+    return stored(moved.select("id", F.coalesce("to", "component").alias("component")).unionByName(new), "joined")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFrame:
@@ -172,13 +197,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     reps = usable.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc"), F.any_value("tokens").alias("tokens"))
     reps = stored(reps, "classes")
 
-    tokens, alike = reps.select("doc", "tokens"), partial(_alike_tokens, least=percent / 100 - 0.15)
+    tokens, alike = reps.select("doc", "tokens"), partial(_alike_tokens, least=percent / 100 - SLACK)
     nodes = stored(_first_nodes(reps), "first-nodes")
     parts = with_pivots(nodes, "node", "doc", LEAF, PIVOTS).withColumn("component", F.col("doc"))
     family = stored(connected_components(_linked(parts, "node", tokens, alike)), "families")
     large = still_apart(nodes, "node", family, more_than=LEAF)
     if not large.isEmpty():
-        family = _joined(family, _linked(across_components(_leaves(large, reps), "node", LEAF), "node", tokens, alike))
+        merged = stored(_by_main_group(large), "main-groups")
+        crowded = stored(_crowded(merged), "crowded")
+        apart = merged.join(crowded, "node", "left_anti")
+        if not crowded.isEmpty():
+            apart = apart.unionByName(_leaves(merged.join(crowded, "node", "left_semi"), reps))
+        family = _joined(family, _linked(across_components(apart, "node", LEAF), "node", tokens, alike))
     family = family.select(F.col("id").alias("doc"), F.col("component").alias("family"))
 
     chosen = texts.join(family, F.col("doc_id") == F.col("doc")).select("doc", "family", "text")

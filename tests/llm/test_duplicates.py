@@ -62,9 +62,10 @@ def test_members_of_different_components_meet_and_rows_stay_few(spark):
     assert with_pivots(members, "node", "doc", 100, 10).count() < 1500
 
 
-@pytest.mark.parametrize("leaf, pivots", [(near.LEAF, near.PIVOTS), (3, 1)])
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch, leaf, pivots):
-    """Also where every group is too large for one part and has few pivots."""
+@pytest.mark.parametrize("leaf, pivots, many", [(near.LEAF, near.PIVOTS, near.MANY), (3, 1, near.MANY), (3, 1, 2)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, leaf, pivots, many):
+    """Also where every group is too large for one part and has few pivots, and where nodes branch further."""
+    monkeypatch.setattr(near, "MANY", many)
     monkeypatch.setattr(near, "LEAF", leaf)
     monkeypatch.setattr(near, "PIVOTS", pivots)
     rows = made_up_texts()
