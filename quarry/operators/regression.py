@@ -115,15 +115,15 @@ def _from_standard(p: int, mean: float, spread: float) -> np.ndarray:
     return np.array([[comb(d, k) * (-mean) ** (d - k) / spread**d if d >= k else 0.0 for d in range(p)] for k in range(p)])
 
 
-def _solve_one(n: int, xtx: np.ndarray, xty: np.ndarray, yty: float, sy: float, sw: float, p: int, mean: float, spread: float, level: float):
+def _solve_one(n: int, xtx: np.ndarray, xty: np.ndarray, yty: float, sy: float, sw: float, p: int, mean: float, spread: float, level: float, exact: bool):
+    if n < (p if exact else p + 1):
+        return None
     a = np.zeros((p, p))
     k = 0
     for i in range(p):
         for j in range(i, p):
             a[i, j] = a[j, i] = xtx[k]
             k += 1
-    if n < p + 1:
-        return None
     scale = np.sqrt(np.diag(a))
     if np.any(scale == 0) or not np.all(np.isfinite(a)):
         return None
@@ -134,21 +134,23 @@ def _solve_one(n: int, xtx: np.ndarray, xty: np.ndarray, yty: float, sy: float,
     b = inv @ xty
     sse = max(float(yty - b @ xty), 0.0)
     sst = float(yty - sy * sy / sw)
-    sigma2 = sse / (n - p)
+    sigma2 = sse / (n - p) if n > p else np.nan
     back = _from_standard(p, mean, spread)
     b = back @ b
     b[0] += level
-    se = np.sqrt(np.maximum(np.diag(back @ inv @ back.T) * sigma2, 0.0))
+    se = np.sqrt(np.maximum(np.diag(back @ inv @ back.T), 0.0) * sigma2)
     r2 = 1.0 - sse / sst if sst > 0 else None
-    return list(map(float, b)), list(map(float, se)), sse, sst, r2, float(np.sqrt(sigma2))
+    known = n > p
+    return list(map(float, b)), list(map(float, se)) if known else None, sse, sst, r2, float(np.sqrt(sigma2)) if known else None
 
 
-def solve_normal_equations(stats: DataFrame, p: int) -> DataFrame:
+def solve_normal_equations(stats: DataFrame, p: int, exact: bool = False) -> DataFrame:
     """Solve each group's normal equations (``p`` design columns including the intercept).
 
     Adds coefficients, their standard errors, SSE, SST, r2 and the residual
     standard error ``sqrt(SSE / (n - p))``; all NULL when n <= p or the design
-    is singular. Each input row is one group, so the work is per group and tiny.
+    is singular. With ``exact``, n = p rows have coefficients too, but no errors.
+    Each input row is one group, so the work is per group and tiny.
     Columns ``mean_x, spread_x, mean_y`` say that the sums were taken over powers
     of the standardised x and the centred y; the results are for x and y themselves.
     """
@@ -163,7 +165,7 @@ def solve_normal_equations(stats: DataFrame, p: int) -> DataFrame:
             for rec in pdf.itertuples(index=False):
                 d = rec._asdict()
                 scales = d.get("mean_x", 0.0), d.get("spread_x", 1.0), d.get("mean_y", 0.0)
-                sol = _solve_one(int(d["n"]), np.asarray(d["xtx"]), np.asarray(d["xty"]), d["yty"], d["sy"], d["sw"], p, *scales)
+                sol = _solve_one(int(d["n"]), np.asarray(d["xtx"]), np.asarray(d["xty"]), d["yty"], d["sy"], d["sw"], p, *scales, exact)
                 rows.append([d[c] for c in names] + (list(sol) if sol else [None] * len(SOLUTION_FIELDS)))
             yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 

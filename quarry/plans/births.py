@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.binning import histogram
+from quarry.operators.regression import normal_equations, solve_normal_equations
 from quarry.operators.relational import count_by, top_k
 from quarry.operators.stats import (
     boxplot_stats,
@@ -268,3 +269,21 @@ WITH b AS (SELECT is_male, TRY_CAST(format('{:04d}-{:02d}-{:02d}', year, month,
 SELECT CAST(date_sub('year', born, DATE '2008-07-01') AS INTEGER) AS age, count(*) AS n, count(*) FILTER (WHERE is_male) AS n_male
 FROM b WHERE born IS NULL OR born <= DATE '2008-07-01' GROUP BY 1
 """
+
+
+WEIGHT_FACTORS = ["gestation_weeks", "mother_age", "plurality", "is_male", "cigarette_use"]
+
+
+def weight_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How birth weight depends on gestation, mother's age, number of babies, sex and smoking, each with the others held equal.
+
+    One least-squares fit from a single pass of sums; one row per coefficient.
+    """
+    rows = natality(spark, data_dir).where("gestation_weeks <> 99")
+    terms = [F.col(c).cast("double") for c in WEIGHT_FACTORS]
+    fit = solve_normal_equations(normal_equations(rows, "weight_pounds", terms, []), len(terms) + 1, exact=True)
+    parts = [
+        F.struct(F.lit(t).alias("term"), F.get("coef", F.lit(i)).alias("estimate"), F.get("std_error", F.lit(i)).alias("std_error"))
+        for i, t in enumerate(["intercept", *WEIGHT_FACTORS])
+    ]
+    return fit.select("n", "r2", F.inline(F.array(*parts))).select("term", "estimate", "std_error", "n", "r2")

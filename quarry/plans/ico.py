@@ -11,13 +11,15 @@ meet small inputs.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,6 +192,27 @@ def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.groupBy("coin_id", "day").agg(F.max("price_usd").alias("price"))
 
 
+def coin_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coin's price on each day from its first to its last known one, gaps bridged, and the daily change in per cent."""
+    coin = Window.partitionBy("coin_id").orderBy("day")
+    known = daily_prices(spark, data_dir).select("*", F.lag("price").over(coin).alias("_before"), F.lead("day").over(coin).alias("_next"))
+    last = F.coalesce(F.date_sub("_next", 1), F.col("day"))
+    days = known.withColumn("_on", F.explode(F.sequence("day", last))).withColumn("days_old", F.datediff("_on", "day"))
+    before = F.when(F.col("days_old") == 0, F.col("_before")).otherwise(F.col("price"))
+    change = F.when(before != 0, 100 * (F.col("price") - before) / before)
+    return days.select("coin_id", F.col("_on").alias("day"), F.col("price").alias("price_usd"), "days_old", change.alias("change_pct"))
+
+
+COIN_DAILY_PRICES_SQL = """
+WITH p AS (SELECT coin_id, day, max(price_usd) AS price FROM coin_prices WHERE price_usd IS NOT NULL GROUP BY ALL),
+d AS (SELECT coin_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM p GROUP BY coin_id),
+f AS (SELECT d.coin_id, d.day, p.price AS price_usd, CAST(d.day - p.day AS INTEGER) AS days_old
+      FROM d ASOF JOIN p ON d.coin_id = p.coin_id AND d.day >= p.day),
+c AS (SELECT *, lag(price_usd) OVER (PARTITION BY coin_id ORDER BY day) AS b FROM f)
+SELECT coin_id, day, price_usd, days_old, CASE WHEN b <> 0 THEN 100 * (price_usd - b) / b END AS change_pct FROM c
+"""
+
+
 def price_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing prices split into amount and currency, converted to dollars at the launch day's quote."""
     rows = listing(spark, data_dir)
@@ -427,6 +450,39 @@ def forest_search(spark: SparkSession, data_dir: str, seed: int = 0, model_dir:
     )
 
 
+FORECAST_TREES, FORECAST_DEPTH = 50, 8
+
+
+def six_month_forecast(spark: SparkSession, data_dir: str, seed: int = 0, model_dir: str | None = None) -> DataFrame:
+    """Three months after launch, the chance that a token trades above its sale price at six months.
+
+    Sales with a known outcome are scored by a forest fitted on the other two
+    folds, the others by one fitted on all known outcomes, which is stored in
+    ``model_dir`` for later listings.
+    """
+    returns = price_returns(spark, data_dir).where("return_m3 is not null").select("listing_no", "coin_id", "return_m6")
+    rows, _ = model_features(build_dataset(spark, data_dir).join(returns.drop("return_m6"), ["listing_no", "coin_id"]))
+    outcome = F.when(F.col("return_m6").isNotNull(), (F.col("return_m6") > 0).cast("int"))
+    fold = F.when(outcome.isNotNull(), F.pmod(F.xxhash64(F.lit(seed), "listing_no"), F.lit(CV_FOLDS))).otherwise(CV_FOLDS)
+    rows = rows.select("listing_no", "coin_id", "features").join(returns, ["listing_no", "coin_id"])
+    rows = stored(rows.select("listing_no", "coin_id", "features", outcome.alias("outcome"), fold.alias("fold")), "forecast-rows")
+    forest = RandomForestClassifier(labelCol="outcome", numTrees=FORECAST_TREES, maxDepth=FORECAST_DEPTH, seed=seed)
+    scored = []
+    for part in range(CV_FOLDS + 1):
+        known, asked = rows.where((F.col("fold") != part) & F.col("outcome").isNotNull()), rows.where(F.col("fold") == part)
+        if known.isEmpty():
+            scored.append(asked.withColumn("probability", F.lit(None).cast("double")))
+            continue
+        model = forest.fit(known)
+        if part == CV_FOLDS:
+            model.write().overwrite().save(model_dir or run_folder(spark, "six-month-forest"))
+        # A forest that has seen outcome 0 only gives one probability.
+        chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+        scored.append(model.transform(asked).withColumn("probability", chance).select(*rows.columns, "probability"))
+    found = reduce(DataFrame.unionByName, scored)
+    return found.select("listing_no", "coin_id", "outcome", "probability", (F.col("probability") > 0.5).cast("int").alias("forecast"))
+
+
 # MLlib's deepest tree; the success tree is otherwise unconstrained.
 UNLIMITED_DEPTH = 30
 

@@ -9,7 +9,7 @@ lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,17 +190,19 @@ GROUP BY area ORDER BY revenue ASC NULLS LAST, area LIMIT 1
 """
 
 
+def whole_quantity() -> Column:
+    """The stocked quantity as a number; NULL where its text is anything but digits that fit a bigint."""
+    text = strip_outer_space(F.col("quantity"))
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+
+
 def split_stock(stock: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid stock counts (whole numbers of digits after trimming that fit a bigint) and the rows set aside.
 
     The second frame keeps the raw quantity text of every rejected row.
     """
-    text = strip_outer_space(F.col("quantity"))
-    valid = F.coalesce(text.rlike("^[0-9]+$") & text.try_cast("bigint").isNotNull(), F.lit(False))
-    checked = stock.withColumn("_valid", valid)
-    good = checked.filter("_valid").select(
-        "product_id", text.try_cast("bigint").alias("quantity"), "counted_at"
-    )
+    checked = stock.withColumn("_valid", whole_quantity().isNotNull())
+    good = checked.filter("_valid").select("product_id", whole_quantity().alias("quantity"), "counted_at")
     bad = checked.filter(~F.col("_valid")).select("product_id", F.col("quantity").alias("raw_quantity"))
     return good, bad
 
@@ -314,3 +316,29 @@ DAILY_SALES_SQL = """
 SELECT shop_id, CAST(ts AS DATE) AS day, count(*) AS n_purchases, count(*) - count(price) AS n_unpriced, sum(price) AS revenue
 FROM (SELECT DISTINCT * FROM purchases) GROUP BY ALL
 """
+
+
+COVER_DAYS = 90
+
+
+def stock_cover(spark: SparkSession, data_dir: str, days: int = COVER_DAYS) -> DataFrame:
+    """How many days each product's counted stock lasts at the pace of the ``days`` before the count.
+
+    Purchases delivered more than once count once, and are counted by product and time before they meet the stock.
+    """
+    stock = read_stock(spark, data_dir).select("product_id", "counted_at", whole_quantity().alias("quantity"))
+    sold = purchases(spark, data_dir).distinct().groupBy("product_id", "ts").agg(F.count("*").alias("n"))
+    span = (F.col("ts") >= F.col("counted_at") - F.make_dt_interval(F.lit(days))) & (F.col("ts") < F.col("counted_at"))
+    recent = sold.join(stock.select("product_id", "counted_at"), "product_id").where(span).groupBy("product_id").agg(F.sum("n").alias("n_recent"))
+    left = F.when(F.col("n_recent") > 0, F.col("quantity") * F.lit(float(days)) / F.col("n_recent"))
+    return stock.join(recent, "product_id", "left").fillna(0, subset=["n_recent"]).select("product_id", "counted_at", "quantity", "n_recent", left.alias("days_left"))
+
+
+STOCK_COVER_SQL = """
+WITH s AS (SELECT product_id, counted_at, regexp_replace(quantity, '^\\s+|\\s+$', '', 'g') AS q FROM stock),
+v AS (SELECT product_id, counted_at, CASE WHEN regexp_matches(q, '^[0-9]+$') THEN TRY_CAST(q AS BIGINT) END AS quantity FROM s),
+r AS (SELECT v.product_id, count(*) AS n FROM v JOIN (SELECT DISTINCT * FROM purchases) p ON p.product_id = v.product_id
+      AND p.ts >= v.counted_at - INTERVAL 90 DAY AND p.ts < v.counted_at GROUP BY 1)
+SELECT product_id, counted_at, quantity, coalesce(n, 0) AS n_recent, CASE WHEN n > 0 THEN quantity * 90.0::DOUBLE / n END AS days_left
+FROM v LEFT JOIN r USING (product_id)
+"""

@@ -12,11 +12,11 @@ arrivals; every job that counts messages first reduces it to one row per
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.times import parse_feed_time, utc_to_zone
-from quarry.session import run_folder
+from quarry.session import run_folder, stored
 from quarry.streaming.feed import (
     DEFAULT_BOX,
     append_to_folder,
@@ -296,3 +296,49 @@ WITH m AS (SELECT DISTINCT ON (msg_id) *, {_FEED_TS_SQL} AS sent FROM posts)
 SELECT date_trunc('hour', sent) AS hour_start, lang, count(*) AS n_messages, count(retweeted_id) AS n_retweets
 FROM m WHERE sent IS NOT NULL GROUP BY ALL
 """
+
+
+#: A '#' that no word character precedes, and the word characters after it: letters and marks of any script, digits, '_'.
+HASHTAG = r"(?<![\p{L}\p{M}\p{Nd}_])#([\p{L}\p{M}\p{Nd}_]+)"
+
+
+def daily_hashtags(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` hashtags that most accounts used each day, with the accounts that used them the day before."""
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(HASHTAG), F.lit(1)), F.lower))
+    used = messages(spark, data_dir).select(F.to_date("created_ts").alias("day"), F.col("user.id").alias("account"), F.explode(tags).alias("hashtag"))
+    by_account = used.where("day is not null").groupBy("day", "hashtag", "account").agg(F.count("*").alias("n"))
+    counts = by_account.groupBy("day", "hashtag").agg(F.count("account").alias("n_accounts"), F.sum("n").alias("n_messages"))
+    last = Window.partitionBy("hashtag").orderBy("day")
+    before = F.when(F.lag("day").over(last) == F.date_sub("day", 1), F.lag("n_accounts").over(last))
+    counts = counts.withColumn("n_accounts_before", F.coalesce(before, F.lit(0))).where("n_accounts > 0")
+    ranked = top_n_per_group(counts, ["day"], [F.desc("n_accounts"), "hashtag"], n)
+    return ranked.select("day", "rank", "hashtag", "n_accounts", "n_messages", "n_accounts_before")
+
+
+def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that retweets lead back to, with the size, depth and accounts of its cascade.
+
+    Each retweet points to the message it repeats. In every round all pointers
+    jump to where their targets point, so chains of any length end after as many
+    rounds as their length has binary digits. What still moves then runs in a circle.
+    """
+    sent = stored(messages(spark, data_dir).select("msg_id", "retweeted_id", F.col("user.id").alias("account")), "messages")
+    retweets = sent.where("retweeted_id is not null")
+    ways = stored(retweets.select("msg_id", F.col("retweeted_id").alias("at"), F.lit(1).cast("long").alias("steps"), F.lit(True).alias("open")), "ways")
+    for _ in range(ways.count().bit_length() + 1):
+        if ways.where("open").isEmpty():
+            break
+        ahead = ways.select(F.col("msg_id").alias("at"), F.col("at").alias("next"), F.col("steps").alias("more"))
+        moved = ways.where("open").join(ahead, "at", "left").select(
+            "msg_id", F.coalesce("next", "at").alias("at"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("next").isNotNull().alias("open")
+        )
+        ways = stored(moved.unionByName(ways.where("not open")), "ways")
+    ended = ways.where("not open").join(retweets, "msg_id").withColumn("direct", F.col("steps") == 1)
+    by_account = ended.groupBy("at", "account").agg(F.count("*").alias("n"), F.count_if("direct").alias("direct"), F.max("steps").alias("depth"))
+    cascades = by_account.groupBy(F.col("at").alias("root_id")).agg(
+        F.sum("n").alias("n_retweets"), F.sum("direct").alias("n_direct"), F.max("depth").cast("int").alias("depth"), F.count("account").alias("n_accounts")
+    )
+    known = sent.select(F.col("msg_id").alias("root_id"), F.lit(True).alias("known"))
+    return cascades.join(known, "root_id", "left").select(
+        "root_id", F.coalesce("known", F.lit(False)).alias("root_delivered"), "n_retweets", "n_direct", "depth", "n_accounts"
+    )
