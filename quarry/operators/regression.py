@@ -195,7 +195,7 @@ def huber_line(
     y: str,
     by: Sequence[str],
     k: float = HUBER_K,
-    tol: float = 1e-6,
+    tol: float = 1e-5,
     max_rounds: int = 50,
 ) -> DataFrame:
     """Huber M-estimate of ``y = a + b x`` per group by iteratively reweighted least squares.
