@@ -27,6 +27,7 @@ from quarry.streaming.feed import (
     read_feed,
     take_first,
 )
+from quarry.operators.influence import influence
 from quarry.operators.ordering import row_positions
 from quarry.operators.relational import count_copies, top_n_per_group
 from quarry.sources.tables import read_table
@@ -133,6 +134,25 @@ QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY ff DESC, fid) = 1
 """
 
 
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: how many known accounts follow it, and its influence in the follow graph.
+
+    Influence is PageRank over the accounts of the table: being followed by
+    influential accounts counts more, most of all if they follow few others.
+    Unknown ids and an account's own id in its list do not count.
+    """
+    accts = accounts(spark, data_dir)
+    known = accts.select(F.col("account_id").alias("followee_id"))
+    edges = stored(follow_edges(accts).where("account_id <> followee_id").join(known, "followee_id"), "follow-edges")
+    lists = edges.groupBy("account_id").agg(F.collect_list("followee_id").alias("targets"))
+    lists = stored(accts.select("account_id").join(lists, "account_id", "left").select(F.col("account_id").alias("id"), "targets"), "follow-lists")
+    followers = edges.groupBy(F.col("followee_id").alias("account_id")).agg(F.count("*").alias("n_followers"))
+    found = influence(lists).withColumnRenamed("id", "account_id")
+    return accts.select("account_id", "screen_name").join(followers, "account_id", "left").join(found, "account_id").select(
+        "account_id", "screen_name", F.coalesce("n_followers", F.lit(0)).cast("long").alias("n_followers"), "influence"
+    )
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per msg_id (redelivered copies are identical) with the parsed UTC time."""
     return posts(spark, data_dir).dropDuplicates(["msg_id"]).withColumn("created_ts", parse_feed_time(F.col("created_at")))
