@@ -13,7 +13,7 @@ from quarry.llm import near_duplicates as near
 from quarry.llm.graph import across_components, connected_components, with_pivots
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.near_vectors import near_vectors
-from quarry.llm.repeated_passages import remove_repeated_passages
+from quarry.llm.repeated_passages import build_sketch, estimated_repeats, remove_repeated_passages
 
 #: Columns that a caller may have beside the needed ones, with names that the operators use themselves.
 CLASHING = "1 AS component", "'x' AS k1", "CAST(NULL AS bigint) AS n_words", "2.0 AS row"
@@ -116,6 +116,34 @@ def test_repeated_passages_equal_a_plain_search(spark, digest):
             assert r.kept == (dict(rows).get(r.doc_id, rows[0][1]) or "")
 
 
+def test_texts_without_an_id_keep_their_words(spark):
+    """Rows without an id neither lose words nor take any, whoever has the same text."""
+    passage, rest = " ".join(f"w{i}" for i in range(60)), " ".join(f"r{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage), (2, f"{rest} {passage}"), (None, f"{rest} {passage}"), (None, rest)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect())
+    assert got == [(0, 60, 0), (0, 120, 0), (1, 60, 0), (2, 120, 60)]
+
+
+@pytest.mark.parametrize("width", [50, 16000])
+def test_sketch_never_counts_too_few(spark, width):
+    anchors = spark.range(1000).selectExpr("explode(sequence(0, id % 3)) AS copy", "id AS anchor").repartition(7)
+    got = {r.anchor: r.estimate for r in estimated_repeats(anchors, build_sketch(anchors, width), width).collect()}
+    assert all(got.get(i, 1) >= i % 3 + 1 for i in range(1000))
+    wrong = sum(n != i % 3 + 1 for i, n in got.items())
+    assert wrong < 30 if width == 16000 else len(got) == 1000
+
+
+def test_passages_of_an_empty_table_and_of_a_long_text(spark):
+    """A text above the size that tasks handle at once is judged whole."""
+    words = [f"w{i}" for i in range(200_000)]
+    long = " ".join(words)
+    docs = spark.createDataFrame([(1, long), (2, " ".join(["x", *words[-70:]])), (3, "y " + long)], "doc_id long, text string")
+    assert remove_repeated_passages(docs.limit(0)).count() == 0
+    got = {r.doc_id: (r.n_removed, r.kept.strip()) for r in remove_repeated_passages(docs).collect()}
+    assert got[1] == (0, long) and got[3] == (200_000, "y")
+    assert got[2] == (70, "x")
+
+
 def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centers = rng.standard_normal((40, 16))
