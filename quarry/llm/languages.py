@@ -32,7 +32,7 @@ SCRIPT_NAMES = tuple(dict.fromkeys(name for _, name in SCRIPTS))
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 SWITCH_PENALTY = 15.0
-WRONG_SCRIPT = 20.0
+#: A language is a candidate for words of a script that has at least this share of its letters.
 LEAST_SHARE = 0.001
 
 
@@ -40,7 +40,7 @@ LEAST_SHARE = 0.001
 def _letters() -> tuple[np.ndarray, np.ndarray]:
     """For every code point its lower-case letter, or 0 if it is none; and its script's number."""
     lower = np.zeros(0x110000, dtype=np.uint32)
-    for code in range(0x30000):
+    for code in range(0x110000):
         char = chr(code)
         if char.isalpha():
             lower[code] = ord(char.lower()[0])
@@ -86,7 +86,10 @@ def letter_words(texts: pa.Array) -> LetterWords:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probability of each trigram bucket and of each script, by language."""
+    """By language, the log probability of each trigram bucket, and 0 for each script whose words it may have, else minus infinity.
+
+    A script that no language uses leaves all of them as candidates.
+    """
 
     languages: tuple[str, ...]
     trigrams: np.ndarray
@@ -123,8 +126,9 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     table[counts["bucket"].to_numpy(), which] = counts["n"].to_numpy()
     trigrams, scripts = table[:BUCKETS] + 0.5, table[BUCKETS:]
     share = scripts / np.maximum(scripts.sum(axis=0), 1)
-    allowed = np.where(share >= LEAST_SHARE, 0.0, -WRONG_SCRIPT)
-    return LanguageModel(tuple(languages.tolist()), np.log(trigrams / trigrams.sum(axis=0)).astype(np.float32), allowed.astype(np.float32))
+    candidate = share >= LEAST_SHARE
+    candidate |= ~candidate.any(axis=1, keepdims=True)
+    return LanguageModel(tuple(languages.tolist()), np.log(trigrams / trigrams.sum(axis=0)).astype(np.float32), np.where(candidate, 0, -np.inf).astype(np.float32))
 
 
 def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
