@@ -71,12 +71,12 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, budget: int =
     whole. A row of null or zero length needs no padding and gets padded length
     0, batch and slot null. Repeated rows are packed each for itself.
     """
-    sized = docs.withColumn("pack_length", F.coalesce(length.cast("long"), F.lit(0)))
-    sized = sized.withColumn("_key", F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)))
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    sized = docs.select(F.struct(*own).alias("row"), F.coalesce(length.cast("long"), F.lit(0)).alias("pack_length"), F.xxhash64(*own).alias("_key"))
     lengths = stored(sized.select("_key", "pack_length"), "lengths")
     histogram = lengths.where("pack_length > 0").groupBy(rounded_length(F.col("pack_length")).alias("rounded")).count().orderBy("rounded").collect()
     if not histogram:
-        return sized.drop("_key").withColumns({"pack_padded": F.lit(0).cast("long"), "pack_batch": F.lit(None).cast("long"), "pack_slot": F.lit(None).cast("int")})
+        return sized.select("row.*", "pack_length", F.lit(0).cast("long").alias("pack_padded"), F.lit(None).cast("long").alias("pack_batch"), F.lit(None).cast("int").alias("pack_slot"))
     ends = best_boundaries(np.array([r[0] for r in histogram]), np.array([r[1] for r in histogram]), buckets)
     # Boundaries are rounded lengths, so a length is below one exactly if its rounded length is.
     # Never null: a null check on the join key would repeat the whole expression in a filter.
@@ -96,7 +96,7 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, budget: int =
     filled = F.col("pack_padded") > 0
     placed = sized.join(offsets, ["_shard", "pack_padded"]).withColumn("_place", place)
     return placed.select(
-        *(F.col(f"`{c}`") for c in docs.columns), "pack_length", "pack_padded",
+        "row.*", "pack_length", "pack_padded",
         F.when(filled, F.floor(F.col("_place") / per_batch)).cast("long").alias("pack_batch"),
         F.when(filled, F.col("_place") % per_batch).cast("int").alias("pack_slot"),
     )
