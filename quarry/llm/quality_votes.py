@@ -25,6 +25,7 @@ DIMENSIONS = 48
 SAMPLE = 6000
 NEIGHBOURS = 25
 SHARPNESS = 20.0
+NEUTRAL = 0.5
 
 _SHAPE = np.arange(256, dtype=np.uint32)
 _SHAPE[65:91], _SHAPE[97:123], _SHAPE[48:58], _SHAPE[128:] = 65, 97, 48, 97
@@ -90,13 +91,15 @@ def learn_quality(labelled: DataFrame, sample: int = SAMPLE, dimensions: int = D
 
     At most ``sample`` rows are used, the first in the order of a hash of their
     id, so that the model has the same size for every corpus. Rows with a null
-    label or text are left out.
+    label or text are left out. Without any row nothing can be told apart, and
+    the model gives every text the score ``NEUTRAL``.
     """
     rows = labelled.where("label is not null and text is not null").select(F.xxhash64("doc_id").alias("h"), F.col("label").cast("int").alias("label"), "doc_id", "text")
     chosen = rows.select("h", "doc_id", "label").orderBy("h", "doc_id", "label").limit(sample)
     last = chosen.agg(F.max("h")).first()[0]
     if last is None:
-        raise ValueError("there are no labelled texts to learn from")
+        nothing = np.zeros(0, dtype=np.float32)
+        return QualityModel(nothing, nothing, nothing, nothing, NEUTRAL)
     table = rows.where(F.col("h") <= last).select("label", "text").mapInArrow(_features, "label int, features binary").toArrow()
     features = np.frombuffer(b"".join(table["features"].to_pylist()), dtype=np.float16).reshape(len(table), -1).astype(np.float32)
     labels = table["label"].to_numpy().astype(np.float32)
@@ -128,8 +131,10 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     """``doc_id, score`` (0 to 1, higher: label 1 likelier), one row for every row of ``docs`` (``doc_id, text``).
 
     A text that is null or has no words gets the share of label 1 in the learned
-    sample. Repeated rows are scored each for itself, and other columns are ignored.
+    sample, and every text ``NEUTRAL`` if the model has learned from none. Repeated rows are scored each for itself, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if not len(model.labels):
+        return texts.select("doc_id", F.lit(model.prior).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     return texts.mapInArrow(partial(_vote, model=shared, neighbours=neighbours), "doc_id long, score double")
