@@ -1,8 +1,8 @@
 """Token counts with a cache of earlier results.
 
-Counts are stored under the digest of the text and the digest of the tokenizer
-file. A run joins its texts with the stored counts, encodes one copy of each
-text that has none, and appends the new counts for later runs.
+Counts are stored under the digest of the normalised text and the digest of the
+tokenizer file. A run joins its texts with the stored counts, encodes one copy of
+each text that has none, and appends the new counts for later runs.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import text_slices
+from quarry.session import stored
 
 CACHE_COLUMNS = "content string, tokenizer string, n_tokens long"
 
@@ -45,6 +46,23 @@ def _encode(batches: Iterator[pa.RecordBatch], model, json: bool) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([part.column("content"), n_tokens], ["content", "n_tokens"])
 
 
+def normalised(text: Column, model: bytes, json: bool) -> Column:
+    """The form in which texts that the tokenizer cannot tell apart are equal, as far as an expression can give it.
+
+    A sentencepiece model that keeps all white space reads a space and its own
+    space mark as one character. Other tokenizers may look for special strings
+    before they normalise, so their texts stay as they are. Null is empty.
+    """
+    text = F.coalesce(text, F.lit(""))
+    if json:
+        return text
+    from sentencepiece import sentencepiece_model_pb2
+
+    rules = sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec
+    same = rules.escape_whitespaces and not rules.remove_extra_whitespaces
+    return F.translate(text, "\u2581", " ") if same else text
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, whole: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_tokens``, one row for every row of ``docs`` (``doc_id, text``).
 
@@ -57,16 +75,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, whole: bool =
     has all columns of ``docs``.
     """
     spark = docs.sparkSession
-    model = Path(tokenizer_file).read_bytes()
+    model, json = Path(tokenizer_file).read_bytes(), tokenizer_file.endswith(".json")
     version = hashlib.sha256(model).hexdigest()
-    text = F.coalesce("text", F.lit(""))
     row = [F.struct(*docs.columns).alias("row")] if whole else []
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), "doc_id", text.alias("text"), *row).withColumn("content", F.sha2("text", 256))
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), "doc_id", F.coalesce("text", F.lit("")).alias("text"), *row)
+    docs = docs.withColumn("content", F.sha2(normalised(F.col("text"), model, json), 256))
 
     spark.createDataFrame([], CACHE_COLUMNS).write.mode("append").parquet(cache)
-    stored = spark.read.schema(CACHE_COLUMNS).parquet(cache).where(F.col("tokenizer") == version)
-    missing = docs.groupBy("content").agg(F.min("doc").alias("doc")).join(stored, "content", "left_anti")
-    encode = partial(_encode, model=spark.sparkContext.broadcast(model), json=tokenizer_file.endswith(".json"))
+    known = spark.read.schema(CACHE_COLUMNS).parquet(cache).where(F.col("tokenizer") == version)
+    # Stored, so that a short list of misses can be broadcast and texts with a count stay where they are.
+    missing = stored(docs.groupBy("content").agg(F.min("doc").alias("doc")).join(known, "content", "left_anti"), "uncounted")
+    encode = partial(_encode, model=spark.sparkContext.broadcast(model), json=json)
     new = docs.select("doc", "content", "text").join(missing, ["doc", "content"]).select("content", "text").mapInArrow(encode, "content string, n_tokens long")
     new = new.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     new.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from quarry.llm.languages import best_labels, label_languages, learn_languages
 from quarry.llm.packing import best_boundaries, pack, word_count
 from quarry.llm.pieces import decode, encode, load_pieces
 from quarry.llm.quality_rules import quality_rules
-from quarry.llm.quality_votes import learn_quality, score_quality
+from quarry.llm.quality_votes import SHARPNESS, learn_quality, score_quality, text_features
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.url_rules import build_cascade, judge_urls
 from quarry.sources.tables import read_table
@@ -63,6 +64,19 @@ def test_mixed_text_is_labelled_by_stretch(spark, odd_docs):
         assert (r.lang_pred == "und") == (not re.search(r"[^\W\d_]", r.row.text or ""))
 
 
+def test_words_take_only_languages_of_their_script(spark):
+    """One Greek word inside Latin text is Greek, however short; a script that nobody taught is left to any language."""
+    latin, greek = "the cat sat on the mat and then it slept ", "η γάτα κάθισε στο χαλί και μετά κοιμήθηκε "
+    model = learn_languages(spark.createDataFrame([(latin, "en"), (greek, "el")], "text string, lang string"))
+    docs = spark.createDataFrame([(1, "the cat η the mat"), (2, "\U00030000\U00030001"), (3, "кот")], "doc_id long, text string")
+    got = {r.doc_id: r for r in label_languages(docs, model).collect()}
+    assert [s.lang for s in got[1].spans] == ["en", "el", "en"]
+    assert got[2].lang_pred != "und" and got[3].lang_pred != "und"
+    nothing = learn_languages(docs.selectExpr("text", "CAST(NULL AS string) AS lang"))
+    assert {r.lang_pred for r in label_languages(docs, nothing).collect()} == {"und"}
+    assert label_languages(docs.limit(0), model).count() == 0
+
+
 def test_quality_rules_count_as_a_plain_loop_does(spark, sf, odd_docs):
     docs = read_table(spark, sf, "documents").select("doc_id", "text").union(odd_docs.select(F.col("doc_id") + 10**9, "text").where("doc_id is not null"))
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
@@ -120,6 +134,40 @@ def test_quality_votes_on_held_out_labels(spark, sf, odd_docs):
     assert len(got) == len(ODD_TEXTS) + 2 and all(0 <= r.score <= 1 for r in got)
 
 
+def test_quality_votes_equal_a_plain_vote(spark, sf):
+    docs = read_table(spark, sf, "documents").select("doc_id", "text").where("text is not null")
+    model = learn_quality(docs.join(read_table(spark, sf, "labels").withColumnRenamed("quality", "label"), "doc_id"), sample=200)
+    assert len(model.labels) == 200
+    texts = {r.doc_id: r.text for r in docs.orderBy("doc_id").limit(40).collect()}
+    got = {r.doc_id: r.score for r in score_quality(docs, model, neighbours=7).collect()}
+    for i, text in texts.items():
+        own = model.project(text_features(pa.array([text])))[0]
+        votes = sorted(((float(own @ v), float(label)) for v, label in zip(model.vectors, model.labels)), reverse=True)[:7]
+        weights = [np.exp(SHARPNESS * (near - votes[0][0])) for near, _ in votes]
+        assert abs(got[i] - sum(w * label for w, (_, label) in zip(weights, votes)) / sum(weights)) < 1e-3
+
+
+def test_quality_without_labels_is_neutral(spark, odd_docs):
+    model = learn_quality(odd_docs.selectExpr("doc_id", "text", "CAST(NULL AS int) AS label"))
+    assert [r.score for r in score_quality(odd_docs, model).collect()] == [0.5] * (len(ODD_TEXTS) + 2)
+    assert score_quality(odd_docs.limit(0), model).count() == 0
+
+
+def test_later_runs_encode_nothing_again(spark, sf):
+    first = queries.document_token_counts(spark, sf).collect()
+    stored = spark.read.parquet(queries.token_cache(spark)).count()
+    assert sorted(queries.document_token_counts(spark, sf).collect()) == sorted(first)
+    assert spark.read.parquet(queries.token_cache(spark)).count() == stored > 0
+
+
+def test_texts_that_the_tokenizer_reads_alike_share_a_count(spark, model_file, tmp_path):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a▁b"), (3, "a  b")], "doc_id long, text string")
+    counts = {r.doc_id: r.n_tokens for r in count_tokens(docs, model_file, str(tmp_path / "cache")).collect()}
+    assert counts[1] == counts[2] and len(counts) == 3
+    assert spark.read.parquet(str(tmp_path / "cache")).count() == 2
+    assert count_tokens(docs.limit(0), model_file, str(tmp_path / "cache")).count() == 0
+
+
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_token_counts_and_their_cache(spark, odd_docs, tmp_path, name):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -189,6 +237,8 @@ def test_batches_are_full_and_hold_every_row(spark, odd_docs):
     assert len(got) == len(ODD_TEXTS) + 2
     assert all(r.pack_length == len((r.text or "").split()) for r in got)
     assert pack(odd_docs.limit(0), F.length("text")).count() == 0
+    clashing = docs.selectExpr("doc_id", "_n", "'k' AS _key", "'s' AS _shard", "'r' AS `row`", "'b' AS _before")
+    assert pack(clashing, F.col("_n")).where("_key = 'k' and _shard = 's' and `row` = 'r' and _before = 'b'").count() == 5000
 
 
 def test_batches_are_measured_in_tokens(spark, sf, odd_docs, model_file):
