@@ -14,10 +14,10 @@ from quarry.llm.languages import UNKNOWN, label_languages, learn_languages
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack
 from quarry.llm.quality_rules import quality_rules
-from quarry.llm.queries import tokenizer_file
+from quarry.llm.queries import token_cache, tokenizer_file
 from quarry.llm.repeated_passages import remove_repeated_passages
 from quarry.llm.token_counts import count_tokens
-from quarry.session import run_folder, stored
+from quarry.session import stored
 from quarry.sources.tables import read_table
 
 LEAST_LANGUAGE_SHARE = 0.5
@@ -58,7 +58,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their place in a training batch, by their length in tokens."""
-    counts = count_tokens(docs, tokenizer_file(), run_folder(spark, "token-counts"), whole=True)
+    counts = count_tokens(docs, tokenizer_file(), token_cache(spark), whole=True)
     return pack(counts.select("row.*", F.col("n_tokens").alias("_n_tokens")), F.col("_n_tokens")).drop("_n_tokens")
 
 
