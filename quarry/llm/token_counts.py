@@ -60,7 +60,7 @@ def normalised(text: Column, model: bytes, json: bool) -> Column:
 
     rules = sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec
     same = rules.escape_whitespaces and not rules.remove_extra_whitespaces
-    return F.translate(text, "\u2581", " ") if same else text
+    return F.replace(text, F.lit("\u2581"), F.lit(" ")) if same else text
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, whole: bool = False) -> DataFrame:
