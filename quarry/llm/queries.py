@@ -24,7 +24,7 @@ from quarry.llm.repeated_passages import remove_repeated_passages
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.url_rules import judge_urls
 from quarry.llm.vector_search import top_inner_products
-from quarry.session import shared_dir, stored
+from quarry.session import run_folder, stored
 from quarry.sources.tables import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -50,14 +50,9 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def token_cache(spark: SparkSession) -> str:
-    """The folder of token counts that all jobs with the same shared folder use and add to."""
-    return f"{shared_dir(spark)}/token-counts"
-
-
-def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training batch of every document, with lengths in tokens."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), token_cache(spark))
+def document_batches(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """The training batch of every document, with lengths in tokens; for ``cache`` see ``document_token_counts``."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), cache or run_folder(spark, "token-counts"))
     return pack(stored(counts.select("doc_id", "n_tokens"), "lengths"), F.col("n_tokens"))
 
 
@@ -80,9 +75,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
-def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every document, and whether they exceed the context length. Texts that an earlier run counted are not encoded again."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), token_cache(spark))
+def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed the context length.
+
+    ``cache`` is a folder of counts that lasts from run to run: texts that an
+    earlier run counted are not encoded again. Without it, the run starts a new one.
+    """
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), cache or run_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarry.llm import queries
+from quarry.llm import queries, token_counts
 from quarry.llm.languages import best_labels, label_languages, learn_languages
 from quarry.llm.packing import best_boundaries, pack, word_count
 from quarry.llm.pieces import decode, encode, load_pieces
@@ -153,11 +153,17 @@ def test_quality_without_labels_is_neutral(spark, odd_docs):
     assert score_quality(odd_docs.limit(0), model).count() == 0
 
 
-def test_later_runs_encode_nothing_again(spark, sf):
-    first = queries.document_token_counts(spark, sf).collect()
-    stored = spark.read.parquet(queries.token_cache(spark)).count()
-    assert sorted(queries.document_token_counts(spark, sf).collect()) == sorted(first)
-    assert spark.read.parquet(queries.token_cache(spark)).count() == stored > 0
+def test_later_runs_encode_nothing_again(spark, sf, tmp_path, monkeypatch):
+    cache = str(tmp_path / "cache")
+    first = sorted(queries.document_token_counts(spark, sf, cache).collect())
+    stored = spark.read.parquet(cache).count()
+
+    def refuse(*_):
+        raise AssertionError("a text was encoded again")
+
+    monkeypatch.setattr(token_counts, "_encode", lambda batches, **_: (refuse(b) for b in batches if b.num_rows))
+    assert sorted(queries.document_token_counts(spark, sf, cache).collect()) == first
+    assert spark.read.parquet(cache).count() == stored > 0
 
 
 def test_texts_that_the_tokenizer_reads_alike_share_a_count(spark, model_file, tmp_path):
