@@ -6,10 +6,11 @@ around it (3^d keys per query, an equi-join Spark shuffles by cell). Any
 training point outside that block is at least one cell width away, so once a
 query's k-th candidate is closer than the cell width its k nearest
 neighbours are final. Queries that are not yet final move to a grid with
-cells twice as wide. Once a cell is wider than the data's range, the block
-holds every training point, so every query ends settled and the answer is
-exact. Few queries reach the wide levels, so they stay cheap. No step forms
-all pairs of a group, and each level is checkpointed so the plan stays short.
+cells twice as wide. Once a cell is wider than every value, the block holds
+every training point, so every query ends settled and the answer is exact.
+Few queries reach the wide levels, so they stay cheap. Ranking cuts to the
+``k`` best candidates of a query before they are shuffled, and each level is
+checkpointed so the plan stays short.
 
 Distances are Euclidean over the grid features and any extra features
 (binary flags, say), which take part in the distance but not in the cells.
@@ -19,6 +20,7 @@ Ties in distance go to the smaller training id.
 from __future__ import annotations
 
 import itertools
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -28,13 +30,18 @@ from pyspark.sql import functions as F
 # taking the grid features to spread over about six units (standardised values).
 START_OCCUPANCY = 2.0
 SPREAD = 6.0
-MAX_LEVELS = 60
+LARGEST = sys.float_info.max
 
 
 def _cells(cols: Sequence[str], width: str) -> list:
     return [F.floor(F.col(c) / F.col(width)).alias(f"_c{i}") for i, c in enumerate(cols)]
 
 
+def _complete(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows whose features are all finite numbers."""
+    return df.where(F.forall(F.array(*features), lambda x: F.coalesce(x.between(-LARGEST, LARGEST), F.lit(False))))
+
+
 def nearest_neighbours(
     queries: DataFrame,
     train: DataFrame,
@@ -52,12 +59,15 @@ def nearest_neighbours(
     ``group``, ``train_id``, the features and the ``carry`` columns. Returns
     one row per (group, query, neighbour): ``rank`` 1..k (fewer when the group
     has fewer training rows), ``train_id``, ``dist`` and the carried columns.
+    A row with a null or non-finite feature has no neighbours and is nobody's.
     """
     feats = list(grid_features) + list(extra_features)
     d = len(grid_features)
-    sizes = train.groupBy(group).agg(F.count(F.lit(1)).alias("_n_train"))
+    queries, train = _complete(queries, feats), _complete(train, feats)
+    reach = F.array_max(F.array(*[F.abs(F.col(c)) for c in grid_features]))
+    sizes = train.groupBy(group).agg(F.count(F.lit(1)).alias("_n_train"), F.max(reach).cast("double").alias("_reach"))
     start = F.lit(SPREAD / 2) * F.pow(F.lit(START_OCCUPANCY * k) / F.col("_n_train"), 1.0 / d)
-    groups = sizes.select(group, "_n_train", F.greatest(start, F.lit(1e-9)).alias("_w0")).checkpoint()
+    groups = sizes.select(group, "_n_train", "_reach", F.greatest(start, F.lit(1e-9)).alias("_w0")).checkpoint()
 
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
     offset_arr = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
@@ -66,12 +76,14 @@ def nearest_neighbours(
         groups, group
     ).checkpoint()
     done: list[DataFrame] = []
-    for level in range(MAX_LEVELS):
-        scale = float(2**level)
+    own_reach = F.array_max(F.array(*[F.abs(F.col(f"_q_{c}")) for c in grid_features]))
+    while not done or not pending.isEmpty():
+        scale = float(2 ** len(done))
         q = pending.withColumn("_w", F.col("_w0") * scale)
+        q = q.withColumn("_all", (F.col("_w") > F.col("_reach")) & (F.col("_w") > own_reach))
         q = q.select("*", *[F.floor(F.col(f"_q_{c}") / F.col("_w")).alias(f"_qc{i}") for i, c in enumerate(grid_features)])
         q = q.withColumn("_off", F.explode(offset_arr)).select(
-            group, "_qid", "_w", "_n_train", *[f"_q_{c}" for c in feats],
+            group, "_qid", "_w", "_n_train", "_all", *[f"_q_{c}" for c in feats],
             *[(F.col(f"_qc{i}") + F.col("_off")[i]).alias(f"_c{i}") for i in range(d)],
         )
         tw = t.withColumn("_w", F.col("_w0") * scale).select(
@@ -79,26 +91,19 @@ def nearest_neighbours(
         ).drop("_w")
         pairs = q.join(tw, [group] + [f"_c{i}" for i in range(d)])
         d2 = sum((F.col(f"_q_{c}") - F.col(c)) * (F.col(f"_q_{c}") - F.col(c)) for c in feats)
-        pairs = pairs.select(group, "_qid", "_w", "_n_train", "_tid", *carry, d2.alias("_d2"))
+        pairs = pairs.select(group, "_qid", "_w", "_n_train", "_all", "_tid", *carry, d2.alias("_d2"))
         per_q = Window.partitionBy(group, "_qid")
-        ranked = pairs.withColumn("rank", F.row_number().over(per_q.orderBy("_d2", "_tid"))).withColumn(
-            "_n_cand", F.count(F.lit(1)).over(per_q)
-        )
-        top = ranked.filter(F.col("rank") <= k).withColumn("_kth", F.max("_d2").over(per_q))
-        settled = (F.col("_n_cand") == F.col("_n_train")) | (
-            (F.col("_n_cand") >= k) & (F.col("_kth") < F.col("_w") * F.col("_w"))
+        top = pairs.withColumn("rank", F.row_number().over(per_q.orderBy("_d2", "_tid"))).filter(F.col("rank") <= k)
+        top = top.withColumns({"_found": F.count(F.lit(1)).over(per_q), "_kth": F.max("_d2").over(per_q)})
+        settled = F.col("_all") | (F.col("_found") == F.col("_n_train")) | (
+            (F.col("_found") == k) & (F.col("_kth") < F.col("_w") * F.col("_w"))
         )
         level_out = top.withColumn("_settled", settled).checkpoint()
+        final = level_out.filter("_settled")
         done.append(
-            level_out.filter("_settled").select(
-                group, F.col("_qid").alias(query_id), "rank", F.col("_tid").alias(train_id), F.sqrt("_d2").alias("dist"), *carry
-            )
+            final.select(group, F.col("_qid").alias(query_id), "rank", F.col("_tid").alias(train_id), F.sqrt("_d2").alias("dist"), *carry)
         )
-        open_ids = level_out.filter(~F.col("_settled")).select(group, "_qid").distinct()
-        missing = pending.join(level_out.select(group, "_qid").distinct(), [group, "_qid"], "left_anti")
-        pending = pending.join(open_ids, [group, "_qid"], "left_semi").unionByName(missing).checkpoint()
-        if pending.isEmpty():
-            break
+        pending = pending.join(final.select(group, "_qid").distinct(), [group, "_qid"], "left_anti").checkpoint()
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

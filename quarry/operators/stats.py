@@ -9,8 +9,11 @@ structs.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -197,30 +200,30 @@ def most_frequent(df: DataFrame, col: str) -> Column:
     return counts.agg(F.min_by(col, F.struct(-F.col("n"), F.col(col)))).scalar()
 
 
+def _grid_sums(batches: Iterator[pa.RecordBatch], grid: np.ndarray, width: float) -> Iterator[pa.RecordBatch]:
+    """The kernels of all values of one partition, added up at every grid point."""
+    total = np.zeros(len(grid))
+    for batch in batches:
+        values, counts = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_counts=True)
+        for at in range(0, len(values), 1000):
+            total += counts[at : at + 1000] @ np.exp(-0.5 * ((grid - values[at : at + 1000, None]) / width) ** 2)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(grid), dtype=np.int32)), pa.array(total)], ["point_no", "total"])
+
+
 def kernel_density(df: DataFrame, col: str, points: int = 200, adjust: float = 1.0) -> DataFrame:
-    """Gaussian kernel density on an even grid of ``points`` from min - 3h to max + 3h.
+    """Gaussian kernel density ``point_no, x, density`` on an even grid of ``points`` from min - 3h to max + 3h.
 
-    Bandwidth ``h = adjust * 1.06 * sd * n^(-1/5)``. Values are first counted
-    per distinct value, so each distinct value contributes once to every grid
-    point and the grid never meets the raw rows.
+    Bandwidth ``h = adjust * 1.06 * sd * n^(-1/5)``. Every partition adds up the
+    kernels of its own values, so one number per grid point and partition is
+    shuffled. Values that do not differ have no density, and the result no rows.
     """
-    x = F.col(col)
-    vals = df.filter(x.isNotNull())
-    stats = vals.agg(
-        F.count(x).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi")
-    ).withColumn("h", adjust * 1.06 * F.col("sd") * F.pow(F.col("n"), -0.2))
-    stats = stats.withColumn("start", F.col("lo") - 3 * F.col("h")).withColumn(
-        "step", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1)
-    )
-    n, h, start, step = (stats.select(c).scalar() for c in ("n", "h", "start", "step"))
-    distinct = vals.groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    inv = 1.0 / math.sqrt(2 * math.pi)
-    exploded = distinct.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no"))
-    g = start + F.col("point_no") * step
-    exploded = exploded.select("point_no", (F.col("c") * inv * F.exp(-0.5 * F.pow((g - F.col("v")) / h, 2))).alias("w"))
-    sums = exploded.groupBy("point_no").agg(F.sum("w").alias("_s"))
-    return sums.select(
-        F.col("point_no").cast("int"),
-        (start + F.col("point_no") * step).alias("x"),
-        (F.col("_s") / (n * h)).alias("density"),
+    values = df.select(F.col(col).cast("double").alias("v")).where("v is not null")
+    n, sd, low, high = values.agg(F.count("v"), F.stddev_samp("v"), F.min("v"), F.max("v")).first()
+    if not sd:
+        return df.sparkSession.createDataFrame([], "point_no int, x double, density double")
+    h = adjust * 1.06 * sd * n**-0.2
+    start, step = low - 3 * h, (high - low + 6 * h) / (points - 1)
+    sums = values.mapInArrow(partial(_grid_sums, grid=start + step * np.arange(points), width=h), "point_no int, total double")
+    return sums.groupBy("point_no").agg((F.sum("total") / (n * h * math.sqrt(2 * math.pi))).alias("density")).select(
+        "point_no", (F.lit(start) + F.col("point_no") * step).alias("x"), "density"
     )
