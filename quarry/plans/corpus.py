@@ -39,11 +39,6 @@ MAX_CONTEXT = 3
 GENERATED_TOKENS = 50
 GENERATED_TEXTS = 15
 
-# Largest vocabulary that is broadcast to the token rows; a bigger one is joined by shuffle.
-BROADCAST_MAX_TOKENS = 2_000_000
-# Largest number of drawn windows that is broadcast to the corpus side; more are joined by shuffle.
-BROADCAST_MAX_DRAWS = 5_000_000
-
 _UNIT = float(1 << 53)
 
 # DuckDB statement of the tokens of every document: doc_id, pos (0-based), token.
@@ -116,17 +111,15 @@ def build_vocabulary(docs: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     return top.select("token", (F.col("rank") - 1).cast("int").alias("token_id"), F.col("n").cast("long").alias("n"))
 
 
-def encode_documents(docs: DataFrame, vocabulary: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every document as its vocabulary ids in document order; unknown tokens are dropped.
 
     Columns: doc_id, ids, n_tokens (all tokens), n_known (length of ids).
-    The vocabulary holds at most ``size`` rows, so it is broadcast when that
-    bound is small enough; every token row is then looked up in its own task
-    and only one partial list per document and task is shuffled.
+    Spark broadcasts the vocabulary when it is small; every token row is then
+    looked up in its own task, and only one partial list per document and task
+    is shuffled.
     """
     vocab = vocabulary.select("token", "token_id")
-    if size <= BROADCAST_MAX_TOKENS:
-        vocab = F.broadcast(vocab)
     rows = docs.select("doc_id", F.posexplode_outer(tokens(F.col("text"))).alias("pos", "token"))
     known = F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id"))
     grouped = rows.join(vocab, "token", "left").groupBy("doc_id").agg(
@@ -144,7 +137,7 @@ def encode_documents(docs: DataFrame, vocabulary: DataFrame, size: int = VOCABUL
 def decode_ids(df: DataFrame, ids_col: str, key: str, vocabulary: DataFrame, out: str = "text") -> DataFrame:
     """Add ``out``: the tokens of ``ids_col`` looked up in the vocabulary and joined by single spaces."""
     rows = df.select(key, F.posexplode_outer(ids_col).alias("_pos", "token_id"))
-    looked = rows.join(F.broadcast(vocabulary.select("token_id", "token")), "token_id", "left")
+    looked = rows.join(vocabulary.select("token_id", "token"), "token_id", "left")
     texts = looked.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_pos", "token"))).alias("_pairs"))
     joined = texts.select(key, F.array_join(F.transform("_pairs", lambda p: p["token"]), " ").alias(out))
     return df.join(joined, key, "left")
@@ -184,7 +177,7 @@ def corpus_store(
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     build_vocabulary(docs, size).coalesce(1).write.mode("overwrite").parquet(vocab_path)
     vocab = spark.read.parquet(vocab_path)
-    encode_documents(docs, vocab, size).write.mode("overwrite").parquet(encoded_path)
+    encode_documents(docs, vocab).write.mode("overwrite").parquet(encoded_path)
     return vocab, spark.read.parquet(encoded_path)
 
 
@@ -232,8 +225,6 @@ def draw_windows(encoded: DataFrame, count: int, length: int, seed: int) -> Data
         F.col("id").cast("int").alias("window_no"),
         F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("r"),
     ).withColumn("chunk", F.floor(F.col("r") / chunk))
-    if count <= BROADCAST_MAX_DRAWS:
-        draws = F.broadcast(draws)
     hit = spans.join(draws, "chunk").filter((F.col("r") >= F.col("off")) & (F.col("r") < F.col("off") + F.col("m")))
     return hit.select("window_no", "doc_id", (F.col("r") - F.col("off")).cast("int").alias("start"))
 
@@ -241,8 +232,6 @@ def draw_windows(encoded: DataFrame, count: int, length: int, seed: int) -> Data
 def windows_from(encoded: DataFrame, count: int, length: int, seed: int) -> DataFrame:
     """Drawn windows with their ids and the following id."""
     drawn = draw_windows(encoded, count, length, seed)
-    if count <= BROADCAST_MAX_DRAWS:
-        drawn = F.broadcast(drawn)
     joined = encoded.select("doc_id", "ids").join(drawn, "doc_id")
     return joined.select(
         "window_no",

@@ -65,8 +65,8 @@ def test_vocabulary_brute_force(spark, made_up_docs):
 
 def test_encode_law(spark, made_up_docs):
     vocab = corpus.build_vocabulary(made_up_docs, 5)
-    enc = {r.doc_id: r for r in corpus.encode_documents(made_up_docs, vocab, 5).collect()}
-    decoded = corpus.decode_ids(corpus.encode_documents(made_up_docs, vocab, 5), "ids", "doc_id", vocab)
+    enc = {r.doc_id: r for r in corpus.encode_documents(made_up_docs, vocab).collect()}
+    decoded = corpus.decode_ids(corpus.encode_documents(made_up_docs, vocab), "ids", "doc_id", vocab)
     by_id = {r.doc_id: r.text for r in decoded.collect()}
     words = {r.token for r in vocab.collect()}
     assert set(enc) == {1, 2, 3, 4, 5, 6, 7}
@@ -95,7 +95,7 @@ def test_windows_laws_and_partition_independence(spark, tiny):
 
 def test_ngram_laws(spark, made_up_docs):
     vocab = corpus.build_vocabulary(made_up_docs, 100)
-    enc = corpus.encode_documents(made_up_docs, vocab, 100)
+    enc = corpus.encode_documents(made_up_docs, vocab)
     model = corpus.next_token_counts(enc, 2).toPandas()
     sums = model.groupby(["context_len", model.context.map(tuple)]).p.sum()
     assert sums.round(9).eq(1).all()
