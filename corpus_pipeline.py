@@ -24,14 +24,18 @@ LEAST_LANGUAGE_SHARE = 0.5
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules.
+
+    A null or empty text is too short and goes. Repeated rows and rows without an id are judged each for itself.
+    """
     return quality_rules(docs, whole=True).where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters, most of them in one of the languages that the documents' own labels teach.
 
-    Without any label nothing can be judged, and all documents stay.
+    Without any label nothing can be judged, and all documents stay. Otherwise null texts go.
+    Repeated rows and rows without an id are judged each for itself.
     """
     model = learn_languages(docs)
     if not model.languages:
