@@ -81,16 +81,19 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, whole: bool =
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), "doc_id", F.coalesce("text", F.lit("")).alias("text"), *row)
     docs = docs.withColumn("content", F.sha2(normalised(F.col("text"), model, json), 256))
 
+    row = ["row"] if whole else []
+    sized = docs.select("doc", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content", *row)
+    if not whole:
+        sized = stored(sized, "digests")
+
     spark.createDataFrame([], CACHE_COLUMNS).write.mode("append").parquet(cache)
     known = spark.read.schema(CACHE_COLUMNS).parquet(cache).where(F.col("tokenizer") == version)
     # Stored, so that a short list of misses can be broadcast and texts with a count stay where they are.
-    missing = stored(docs.groupBy("content").agg(F.min("doc").alias("doc")).join(known, "content", "left_anti"), "uncounted")
+    missing = stored(sized.groupBy("content").agg(F.min("doc").alias("doc")).join(known, "content", "left_anti"), "uncounted")
     encode = partial(_encode, model=spark.sparkContext.broadcast(model), json=json)
     new = docs.select("doc", "content", "text").join(missing, ["doc", "content"]).select("content", "text").mapInArrow(encode, "content string, n_tokens long")
     new = new.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     new.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
 
     counts = spark.read.schema(CACHE_COLUMNS).parquet(cache).where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
-    row = ["row"] if whole else []
-    sized = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content", *row)
     return sized.join(counts, "content").select("doc_id", "n_bytes", "n_tokens", *row)
