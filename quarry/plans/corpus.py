@@ -16,14 +16,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import running_totals
 from quarry.operators.relational import top_k
-from quarry.session import shared_dir
+from quarry.session import shared_dir, stored
 from quarry.sources.tables import read_table
 
 # Literal markup removed from every text before tokenising.
@@ -101,37 +105,53 @@ def build_vocabulary(docs: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
 
     Counting combines map-side before the shuffle on token, so a very common
     token costs one partial row per task. Ties in count go to the token seen
-    first (smallest doc_id, then position). Only the ``size`` winners reach
-    the final numbering.
+    first (smallest doc_id, then position). That place is kept as one number,
+    which Spark can lower in its hash table; for a pair it would sort all tokens.
+    Only the ``size`` winners reach the final numbering.
     """
-    counts = token_rows(docs).groupBy("token").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "pos")).alias("first")
-    )
+    place = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(_BEFORE_ALL_IDS)) * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")
+    counts = token_rows(docs).groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
     top = top_k(counts, [F.desc("n"), F.asc("first")], size, "rank")
     return top.select("token", (F.col("rank") - 1).cast("int").alias("token_id"), F.col("n").cast("long").alias("n"))
 
 
+# Orders the tokens of a document without an id before those of every other.
+_BEFORE_ALL_IDS = Decimal(-(1 << 63) - 1)
+
+
 def encode_documents(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every document as its vocabulary ids in document order; unknown tokens are dropped.
 
     Columns: doc_id, ids, n_tokens (all tokens), n_known (length of ids).
-    Spark broadcasts the vocabulary when it is small; every token row is then
-    looked up in its own task, and only one partial list per document and task
-    is shuffled.
+    Each task looks the tokens up in its own copy of the vocabulary, so
+    documents stay where they are. Only texts that share their doc_id are
+    brought together, as one document.
     """
-    vocab = vocabulary.select("token", "token_id")
-    rows = docs.select("doc_id", F.posexplode_outer(tokens(F.col("text"))).alias("pos", "token"))
+    words = vocabulary.select("token", "token_id").toArrow()
+
+    def look_up(batches):
+        for batch in batches:
+            found = pc.index_in(batch.column("tokens").flatten(), words.column("token"))
+            lengths = batch.column("tokens").value_lengths().fill_null(0).to_numpy()
+            known_before = np.append(0, np.cumsum(found.is_valid().to_numpy(zero_copy_only=False)))
+            ends = known_before[np.append(0, np.cumsum(lengths))].astype(np.int32)
+            ids = pa.ListArray.from_arrays(ends, words.column("token_id").take(found.drop_null()).combine_chunks())
+            columns = [batch.column("doc_id"), ids, pa.array(lengths, pa.int32()), pa.array(np.diff(ends), pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "n_tokens", "n_known"])
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")), "repeated-ids")
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    single = docs.join(repeated, same, "left_anti").select("doc_id", tokens(F.col("text")).alias("tokens"))
+    encoded = single.mapInArrow(look_up, "doc_id long, ids array<int>, n_tokens int, n_known int")
+    if repeated.isEmpty():
+        return encoded
+    rows = docs.join(repeated, same, "left_semi").select("doc_id", F.posexplode_outer(tokens(F.col("text"))).alias("pos", "token"))
     known = F.when(F.col("token_id").isNotNull(), F.struct("pos", "token_id"))
-    grouped = rows.join(vocab, "token", "left").groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(known)).alias("pairs"), F.count("token").cast("int").alias("n_tokens")
-    )
-    ids = F.transform("pairs", lambda p: p["token_id"])
-    return grouped.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        ids.alias("ids"),
-        "n_tokens",
-        F.size(ids).cast("int").alias("n_known"),
+    merged = rows.join(vocabulary.select("token", "token_id"), "token", "left").groupBy("doc_id").agg(
+        F.transform(F.array_sort(F.collect_list(known)), lambda p: p["token_id"]).alias("ids"), F.count("token").cast("int").alias("n_tokens")
     )
+    return encoded.unionByName(merged.withColumn("n_known", F.size("ids")))
 
 
 def decode_ids(df: DataFrame, ids_col: str, key: str, vocabulary: DataFrame, out: str = "text") -> DataFrame:

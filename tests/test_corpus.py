@@ -129,3 +129,19 @@ def test_generate_shape(spark, tiny):
         assert all(0 <= i < vocab_size for i in r.generated_ids)
         assert len(r.text.split(" ")) == 4
         assert 0 <= r.temperature < 1
+
+
+def test_vocabulary_and_encoding_leave_tokens_in_place(spark, made_up_docs):
+    """Tokens are counted in hash tables, not sorted, and documents with an id of their own are not shuffled."""
+    vocab = corpus.build_vocabulary(made_up_docs, 5)
+    assert "SortAggregate" not in vocab._jdf.queryExecution().executedPlan().toString()
+    plan = corpus.encode_documents(made_up_docs, vocab)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Aggregate" not in plan
+
+
+def test_texts_that_share_an_id_are_one_document(spark):
+    # Made-up texts for the test.
+    docs = spark.createDataFrame([(1, "a b"), (1, "a c"), (2, "b"), (None, "c"), (None, "c a")], "doc_id long, text string")
+    vocab = spark.createDataFrame([("a", 0), ("b", 1)], "token string, token_id int")
+    got = {r.doc_id: (r.ids, r.n_tokens, r.n_known) for r in corpus.encode_documents(docs, vocab).collect()}
+    assert got == {1: ([0, 0, 1], 4, 3), 2: ([1], 1, 1), None: ([0], 3, 1)}
