@@ -250,8 +250,12 @@ def draw_windows(encoded: DataFrame, count: int, length: int, seed: int) -> Data
 
 
 def windows_from(encoded: DataFrame, count: int, length: int, seed: int) -> DataFrame:
-    """Drawn windows with their ids and the following id."""
-    drawn = draw_windows(encoded, count, length, seed)
+    """Drawn windows with their ids and the following id.
+
+    The draws are written first, so their size is known: Spark then broadcasts
+    them and leaves the documents where they are, unless there are too many.
+    """
+    drawn = stored(draw_windows(encoded, count, length, seed), "draws")
     joined = encoded.select("doc_id", "ids").join(drawn, "doc_id")
     return joined.select(
         "window_no",

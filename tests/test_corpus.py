@@ -145,3 +145,9 @@ def test_texts_that_share_an_id_are_one_document(spark):
     vocab = spark.createDataFrame([("a", 0), ("b", 1)], "token string, token_id int")
     got = {r.doc_id: (r.ids, r.n_tokens, r.n_known) for r in corpus.encode_documents(docs, vocab).collect()}
     assert got == {1: ([0, 0, 1], 4, 3), 2: ([1], 1, 1), None: ([0], 3, 1)}
+
+
+def test_windows_leave_documents_in_place(spark, tiny):
+    """Few draws go to the documents; the documents are not shuffled to them."""
+    plan = corpus.windows_from(corpus.encode(spark, tiny), 500, 10, seed=7)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
