@@ -1,42 +1,52 @@
-"""Exact k-nearest neighbours by grid join with growing cells.
-
-Training points are put in cells of a grid over a few "grid" features. Each
-query is joined only with the training points of its own cell and the cells
-around it (3^d keys per query, an equi-join Spark shuffles by cell). Any
-training point outside that block is at least one cell width away, so once a
-query's k-th candidate is closer than the cell width its k nearest
-neighbours are final. Queries that are not yet final move to a grid with
-cells twice as wide. Once a cell is wider than every value, the block holds
-every training point, so every query ends settled and the answer is exact.
-Few queries reach the wide levels, so they stay cheap. Ranking cuts to the
-``k`` best candidates of a query before they are shuffled, and each level is
-checkpointed so the plan stays short.
+"""Exact k-nearest neighbours by blocks of space with growing margins.
+
+Space is cut into blocks over a few "grid" features. Each query lies in one
+block, and training points are copied to every block that they lie in or closer
+to than a margin. Any other training point is at least a margin away, so once a
+query's k-th candidate is closer than that its k nearest neighbours are final.
+Queries that are not yet final move to wider blocks and margins, first twice as
+wide, then four times, eight times and so on. Once
+the margin is wider than every value, a block holds every training point, so
+every query ends settled and the answer is exact. Few queries reach the wide
+levels, and only blocks that hold queries get training points.
+
+A task compares the queries and training points of one block and returns only
+the ``k`` best of each query, so pairs are neither sorted nor shuffled. The
+training points of a crowded block are divided into parts, whose best are merged.
 
 Distances are Euclidean over the grid features and any extra features
-(binary flags, say), which take part in the distance but not in the cells.
+(binary flags, say), which take part in the distance but not in the blocks.
 Ties in distance go to the smaller training id.
 """
 
 from __future__ import annotations
 
-import itertools
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
+
+from quarry.operators.relational import join_statistics
+from quarry.session import stored
 
-# Expected training points, per neighbour wanted, in a cube of side twice the starting cell width,
+# Expected training points, per neighbour wanted, in a cube of side twice the starting margin,
 # taking the grid features to spread over about six units (standardised values).
 START_OCCUPANCY = 2.0
 SPREAD = 6.0
+# Width of a block in margins, and the margin that points are copied over, a little wider against rounding.
+BLOCK = 4.0
+MARGIN = 1.001
+# Most training points of a block that one task compares, and distances held at the same time.
+PART_ROWS = 200_000
+PAIRS = 1_000_000
 LARGEST = sys.float_info.max
 
 
-def _cells(cols: Sequence[str], width: str) -> list:
-    return [F.floor(F.col(c) / F.col(width)).alias(f"_c{i}") for i, c in enumerate(cols)]
-
-
 def _complete(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows whose features are all finite numbers."""
     return df.where(F.forall(F.array(*features), lambda x: F.coalesce(x.between(-LARGEST, LARGEST), F.lit(False))))
@@ -62,49 +72,71 @@ def nearest_neighbours(
     A row with a null or non-finite feature has no neighbours and is nobody's.
     """
     feats = list(grid_features) + list(extra_features)
-    d = len(grid_features)
     queries, train = _complete(queries, feats), _complete(train, feats)
     reach = F.array_max(F.array(*[F.abs(F.col(c)) for c in grid_features]))
     sizes = train.groupBy(group).agg(F.count(F.lit(1)).alias("_n_train"), F.max(reach).cast("double").alias("_reach"))
-    start = F.lit(SPREAD / 2) * F.pow(F.lit(START_OCCUPANCY * k) / F.col("_n_train"), 1.0 / d)
-    groups = sizes.select(group, "_n_train", "_reach", F.greatest(start, F.lit(1e-9)).alias("_w0")).checkpoint()
-
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
-    offset_arr = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
-    t = train.select(group, F.col(train_id).alias("_tid"), *feats, *carry).join(groups, group).checkpoint()
-    pending = queries.select(group, F.col(query_id).alias("_qid"), *[F.col(c).alias(f"_q_{c}") for c in feats]).join(
-        groups, group
-    ).checkpoint()
+    start = F.lit(SPREAD / 2) * F.pow(F.lit(START_OCCUPANCY * k) / F.col("_n_train"), 1.0 / len(grid_features))
+    groups = stored(sizes.select(group, "_n_train", "_reach", F.greatest(start, F.lit(1e-9)).alias("_w")), "neighbour-groups")
+
+    points = stored(train.select(group, F.col(train_id).alias("_tid"), *feats, *carry).join(groups.select(group, "_w"), group), "points")
+    pending = stored(queries.select(group, F.col(query_id).alias("_qid"), *feats).join(groups, group), "queries")
+    blocks = [f"_b{i}" for i in range(len(grid_features))]
+    keys = [group, *blocks, "_part"]
+    about = [group, "_qid", "_w", "_n_train", "_all", "_parts"]
+    per_query = Window.partitionBy(group, "_qid")
     done: list[DataFrame] = []
-    own_reach = F.array_max(F.array(*[F.abs(F.col(f"_q_{c}")) for c in grid_features]))
     while not done or not pending.isEmpty():
-        scale = float(2 ** len(done))
-        q = pending.withColumn("_w", F.col("_w0") * scale)
-        q = q.withColumn("_all", (F.col("_w") > F.col("_reach")) & (F.col("_w") > own_reach))
-        q = q.select("*", *[F.floor(F.col(f"_q_{c}") / F.col("_w")).alias(f"_qc{i}") for i, c in enumerate(grid_features)])
-        q = q.withColumn("_off", F.explode(offset_arr)).select(
-            group, "_qid", "_w", "_n_train", "_all", *[f"_q_{c}" for c in feats],
-            *[(F.col(f"_qc{i}") + F.col("_off")[i]).alias(f"_c{i}") for i in range(d)],
-        )
-        tw = t.withColumn("_w", F.col("_w0") * scale).select(
-            group, "_tid", *feats, *carry, *_cells(grid_features, "_w")
-        ).drop("_w")
-        pairs = q.join(tw, [group] + [f"_c{i}" for i in range(d)])
-        d2 = sum((F.col(f"_q_{c}") - F.col(c)) * (F.col(f"_q_{c}") - F.col(c)) for c in feats)
-        pairs = pairs.select(group, "_qid", "_w", "_n_train", "_all", "_tid", *carry, d2.alias("_d2"))
-        per_q = Window.partitionBy(group, "_qid")
-        top = pairs.withColumn("rank", F.row_number().over(per_q.orderBy("_d2", "_tid"))).filter(F.col("rank") <= k)
-        top = top.withColumns({"_found": F.count(F.lit(1)).over(per_q), "_kth": F.max("_d2").over(per_q)})
-        settled = F.col("_all") | (F.col("_found") == F.col("_n_train")) | (
-            (F.col("_found") == k) & (F.col("_kth") < F.col("_w") * F.col("_w"))
-        )
-        level_out = top.withColumn("_settled", settled).checkpoint()
-        final = level_out.filter("_settled")
-        done.append(
-            final.select(group, F.col("_qid").alias(query_id), "rank", F.col("_tid").alias(train_id), F.sqrt("_d2").alias("dist"), *carry)
-        )
-        pending = pending.join(final.select(group, "_qid").distinct(), [group, "_qid"], "left_anti").checkpoint()
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+        width = F.col("_w") * float(2 ** (len(done) * (len(done) + 1) // 2))
+        asked = pending.withColumns({"_w": width, "_all": (width > F.col("_reach")) & (width > reach)})
+        asked = asked.withColumns({b: F.floor(F.col(c) / (BLOCK * F.col("_w"))) for b, c in zip(blocks, grid_features)})
+        near = points.withColumn("_w", width)
+        for b, c in zip(blocks, grid_features):
+            sides = [F.floor((F.col(c) + side * F.col("_w")) / (BLOCK * F.col("_w"))) for side in (-MARGIN, MARGIN)]
+            near = near.withColumn(b, F.explode(F.array_distinct(F.array(*sides))))
+        near = join_statistics(near.drop("_w"), asked.select(group, *blocks).distinct(), [group, *blocks], "inner")
+        parts = near.groupBy(group, *blocks).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("_parts"))
+        parts = stored(parts, "blocks")
+        asked = asked.join(parts, [group, *blocks]).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        near = near.join(parts, [group, *blocks]).withColumn("_part", F.pmod(F.xxhash64("_tid"), F.col("_parts")).cast("int"))
+        asked, near = asked.select(*keys, *about[1:], *feats), near.select(*keys, "_tid", *carry, *feats)
+
+        fields = StructType([*(asked.schema[c] for c in about), *(near.schema[c] for c in ("_tid", *carry))])
+        for name, kind in (("_d2", DoubleType()), ("rank", IntegerType()), ("_found", IntegerType()), ("_kth", DoubleType())):
+            fields = fields.add(name, kind)
+        best = _best_of_block(k, feats, about, ["_tid", *carry])
+        found = stored(asked.groupBy(*keys).cogroup(near.groupBy(*keys)).applyInArrow(best, fields), "candidates")
+        merged = found.where("_parts > 1").withColumn("rank", F.row_number().over(per_query.orderBy("_d2", "_tid"))).where(F.col("rank") <= k)
+        merged = merged.withColumns({"_found": F.count("*").over(per_query).cast("int"), "_kth": F.max("_d2").over(per_query)})
+        settled = F.col("_all") | (F.col("_found") == F.col("_n_train")) | ((F.col("_found") == k) & (F.col("_kth") < F.col("_w") * F.col("_w")))
+        final = found.where("_parts = 1").unionByName(merged).where(settled)
+        done.append(final.select(group, F.col("_qid").alias(query_id), "rank", F.col("_tid").alias(train_id), F.sqrt("_d2").alias("dist"), *carry))
+        pending = stored(pending.join(final.where("rank = 1").select(group, "_qid"), [group, "_qid"], "left_anti"), "queries")
+    return reduce(DataFrame.unionByName, done)
+
+
+def _best_of_block(k: int, feats: Sequence[str], about: Sequence[str], keep: Sequence[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function of a block's queries and training points: every query with its ``k`` nearest points, nearest first."""
+
+    def best(asked: pa.Table, near: pa.Table) -> pa.Table:
+        near = near.sort_by("_tid")
+        found = []
+        step = max(1, PAIRS // max(near.num_rows, 1))
+        for at in range(0, asked.num_rows if near.num_rows else 1, step):
+            some = asked.slice(at, step if near.num_rows else 0)
+            d2 = np.zeros((some.num_rows, near.num_rows))
+            for c in feats:
+                gap = some[c].to_numpy()[:, None] - near[c].to_numpy()
+                d2 += gap * gap
+            n = min(k, near.num_rows)
+            kth = np.partition(d2, n - 1, axis=1)[:, n - 1] if d2.size else np.zeros(some.num_rows)
+            query, point = np.nonzero(d2 <= kth[:, None])
+            order = np.lexsort((point, d2[query, point], query))
+            query, point = query[order], point[order]
+            rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
+            query, point, rank = query[rank <= n], point[rank <= n], rank[rank <= n]
+            columns = [*some.select(about).take(query).columns, *near.select(keep).take(point).columns]
+            numbers = [d2[query, point], rank.astype(np.int32), np.full(len(query), n, np.int32), kth[query]]
+            found.append(pa.table([*columns, *map(pa.array, numbers)], names=[*about, *keep, "_d2", "rank", "_found", "_kth"]))
+        return pa.concat_tables(found)
+
+    return best

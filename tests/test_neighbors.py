@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 
+from quarry.operators import neighbors
 from quarry.operators.neighbors import nearest_neighbours
 from quarry.operators.stats import kernel_density
 
@@ -35,3 +36,13 @@ def test_density_equals_the_formula(spark):
     want = np.exp(-0.5 * ((grid[:, None] - values) / width) ** 2).sum(axis=1) / (len(values) * width * np.sqrt(2 * np.pi))
     assert np.allclose([r.x for r in rows], grid) and np.allclose([r.density for r in rows], want)
     assert kernel_density(table.where("v is null"), "v").count() == kernel_density(table.selectExpr("1.0 AS v"), "v").count() == 0
+
+
+def test_parts_of_a_crowded_block_give_the_same_neighbours(spark, monkeypatch):
+    """A block with more training points than a task may hold is divided, and the best of its parts are merged."""
+    monkeypatch.setattr(neighbors, "PART_ROWS", 7)
+    at = np.random.default_rng(4).integers(0, 4, 80).astype(float).tolist()
+    train = spark.createDataFrame([(0, i, x, 0) for i, x in enumerate(at)], "grp int, tid long, x double, label int")
+    got = nearest_neighbours(train.withColumnRenamed("tid", "qid"), train, "grp", ["x"], [], 3).collect()
+    want = {(q, rank, t) for q, x in enumerate(at) for rank, (_, t) in enumerate(sorted((abs(x - y), t) for t, y in enumerate(at))[:3], start=1)}
+    assert len(got) == len(want) and {(r.qid, r["rank"], r.tid) for r in got} == want
