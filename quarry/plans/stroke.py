@@ -3,8 +3,8 @@
 Input ``patients`` has one row per patient (unique ``id``) with a 0/1
 ``stroke`` label. Group statistics (medians, means, codes) are small
 aggregates joined back to the rows; classifiers are evaluated with seeded,
-partition-independent folds; the k-nearest-neighbour scoring is an exact
-grid join (see ``quarry.operators.neighbors``), never a join of all pairs.
+partition-independent folds; the k-nearest-neighbour scoring is exact and compares
+only patients of neighbouring blocks (see ``quarry.operators.neighbors``), never all pairs.
 """
 
 from __future__ import annotations
