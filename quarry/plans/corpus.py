@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -278,64 +280,99 @@ def next_token_windows(
     return windows_from(encode(spark, data_dir, size), count, length, seed)
 
 
+# Ids of the corpus that one task counts, and ids that it numbers at a time.
+PART_IDS = 1_000_000
+BATCH_IDS = 4_000_000
+FEWEST_PARTS = 16
+
+
 def next_token_counts(
     encoded: DataFrame, max_context: int = MAX_CONTEXT, min_context: int = 1, id_bound: int | None = None
 ) -> DataFrame:
     """n-gram counts and probabilities: context_len, context, next_id, n, p.
 
-    Each position ``i`` of a document yields one row per context length ``c``
-    with ``c`` ids before it; contexts never cross documents. The grams of a
-    document are built in one pass over its ids and exploded as small rows,
-    so the work per document is linear in its length. Counting combines
-    map-side; the per-context normalisation then works on groups that hold at
-    most one row per vocabulary id. When every id is known to be below
-    ``id_bound``, each context is grouped and sorted as one exact 64-bit
-    number (its ids as digits in base ``id_bound + 1``) instead of as an array.
+    Each position ``i`` of a document yields one count per context length ``c``
+    with ``c`` ids before it; contexts never cross documents. When every id is
+    known to be below ``id_bound``, an id and its context are one exact 64-bit
+    number (ids as digits in base ``id_bound + 1``), and each position is
+    shuffled once, with its longest context.
     """
+    if id_bound is not None and (id_bound + 1) ** (max_context + 1) < 1 << 63:
+        counted = _packed_counts(encoded, max_context, min_context, id_bound + 1, model_parts(encoded))
+        return counted.select("context_len", "context", "next_id", "n", "p")
     ids = F.col("ids")
-    packed = id_bound is not None and (id_bound + 1) ** max(max_context, 1) < _EXACT_DOUBLE
-    base = (id_bound or 0) + 1
-
-    def context_of(i: Column, c: int) -> Column:
-        if not packed:
-            return F.slice(ids, i - c, F.lit(c)) if c > 0 else F.array().cast("array<int>")
-        key = F.lit(0).cast("long")
-        for k in range(c):
-            key = key * base + F.element_at(ids, i - c + k).cast("long") + 1
-        return key
 
     def grams_at(i: Column) -> Column:
         return F.array(
             *[
-                F.when(i > c, F.struct(F.lit(c).alias("context_len"), context_of(i, c).alias("_ctx"), F.element_at(ids, i).alias("next_id")))
+                F.when(i > c, F.struct(
+                    F.lit(c).alias("context_len"),
+                    (F.slice(ids, i - c, F.lit(c)) if c > 0 else F.array().cast("array<int>")).alias("context"),
+                    F.element_at(ids, i).alias("next_id"),
+                ))
                 for c in range(min_context, max_context + 1)
             ]
         )
 
     per_doc = encoded.filter(F.size(ids) > 0).select(F.flatten(F.transform(F.sequence(F.lit(1), F.size(ids)), grams_at)).alias("g"))
     grams = per_doc.select(F.explode_outer("g").alias("g")).filter(F.col("g").isNotNull()).select("g.*")
-    counted = grams.groupBy("context_len", "_ctx", "next_id").agg(F.count(F.lit(1)).alias("n"))
-    per_context = Window.partitionBy("context_len", "_ctx")
-    with_p = counted.withColumn("p", F.col("n") / F.sum("n").over(per_context))
-    context = _unpack(F.col("context_len"), F.col("_ctx"), base) if packed else F.col("_ctx")
-    return with_p.select(F.col("context_len").cast("int").alias("context_len"), context.alias("context"), "next_id", "n", "p")
-
+    counted = grams.groupBy("context_len", "context", "next_id").agg(F.count(F.lit(1)).alias("n"))
+    return counted.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("context_len", "context")))
 
-# Integers below this are exact in a double, which the key unpacking divides in.
-_EXACT_DOUBLE = 1 << 53
 
+def model_parts(encoded: DataFrame) -> int:
+    """The number of parts that the next-token model of a corpus is counted and stored in."""
+    total = encoded.agg(F.sum(F.size("ids"))).first()[0] or 0
+    return max(FEWEST_PARTS, -(-total // PART_IDS))
 
-def _unpack(length: Column, key: Column, base: int) -> Column:
-    """The ids of a context packed by :func:`next_token_counts`, first id first."""
 
-    def digit(j: Column) -> Column:
-        scale = F.pow(F.lit(float(base)), (length - j).cast("double"))
-        quotient = ((key - F.pmod(key, scale.cast("long"))) / scale).cast("long")
-        return (F.pmod(quotient, F.lit(base)) - 1).cast("int")
+def _numbered_grams(batches: Iterator[pa.RecordBatch], max_context: int, min_context: int, base: int) -> Iterator[pa.RecordBatch]:
+    """``place, gram, n``: the ids with their contexts as numbers, counted in each batch.
 
-    return F.when(length > 0, F.transform(F.sequence(F.lit(1), length), digit)).otherwise(
-        F.array().cast("array<int>")
-    )
+    Contexts of up to one id are counted on their own. Other ids come with their
+    longest context, which holds the shorter ones. ``place`` is the context's last two ids.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        step = (np.cumsum(lengths) - lengths) // BATCH_IDS
+        cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(cuts, cuts[1:]):
+            digits = batch.column("ids").slice(start, stop - start).flatten().to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            sizes = lengths[start:stop]
+            before = np.arange(len(digits)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            grams, found = digits.copy(), []
+            for c in range(max_context + 1):
+                if c:
+                    has = np.flatnonzero(before >= c)
+                    grams[has] += digits[has - c] * base**c
+                if min_context <= c < 2:
+                    found.append(np.unique(grams[before >= c], return_counts=True))
+            if max_context >= 2:
+                found.append(np.unique(grams[before >= max(min_context, 2)], return_counts=True))
+            for gram, n in found:
+                yield pa.RecordBatch.from_arrays([pa.array(gram // base % base**2), pa.array(gram), pa.array(n)], ["place", "gram", "n"])
+
+
+def _packed_counts(encoded: DataFrame, max_context: int, min_context: int, base: int, parts: int) -> DataFrame:
+    """The counts of :func:`next_token_counts` with ``place``, by which they are dealt to ``parts`` tasks.
+
+    All contexts of a position but the shortest end in the same two ids, so they
+    are counted, and their totals taken, in the task that the position is sent to.
+    """
+    number = partial(_numbered_grams, max_context=max_context, min_context=min_context, base=base)
+    rows = encoded.select("ids").mapInArrow(number, "place long, gram long, n long").repartition(parts, "place")
+    gram = F.col("gram")
+    held = [F.when(gram < base**2, gram)]
+    held += [F.when(gram >= base**c, gram % base ** (c + 1)) for c in range(max(min_context, 2), max_context + 1)]
+    grams = rows.select("place", F.explode(F.array_compact(F.array(*held))).alias("gram"), "n")
+    counted = grams.groupBy("place", "gram").agg(F.sum("n").alias("n")).withColumn("before", F.expr(f"gram div {base}"))
+    with_p = counted.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("place", "before")))
+    length, context = F.lit(0), F.array().cast("array<int>")
+    for c in range(1, max_context + 1):
+        is_longer = F.col("before") >= base ** (c - 1)
+        ids = [F.expr(f"cast(before div {base**k} % {base} - 1 as int)") for k in reversed(range(c))]
+        length, context = F.when(is_longer, c).otherwise(length), F.when(is_longer, F.array(*ids)).otherwise(context)
+    return with_p.select("place", length.alias("context_len"), context.alias("context"), (gram % base - 1).cast("int").alias("next_id"), "n", "p")
 
 
 def ngram_model(

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from quarry.plans import corpus
 from tests.conftest import assert_same_rows
@@ -151,3 +152,13 @@ def test_windows_leave_documents_in_place(spark, tiny):
     """Few draws go to the documents; the documents are not shuffled to them."""
     plan = corpus.windows_from(corpus.encode(spark, tiny), 500, 10, seed=7)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_ngram_counts_shuffle_each_position_once(spark, tiny):
+    """Ids packed with their contexts give the counts of the plain arrays, by one shuffle."""
+    encoded = corpus.encode(spark, tiny).where("doc_id % 7 = 0").select("ids")
+    for shortest, longest in ((1, 3), (0, 1), (3, 3)):
+        packed = corpus.next_token_counts(encoded, longest, shortest, corpus.VOCABULARY_SIZE)
+        plain = corpus.next_token_counts(encoded, longest, shortest)
+        assert packed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert sorted(map(tuple, packed.collect())) == sorted(map(tuple, plain.collect()))
