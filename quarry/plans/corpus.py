@@ -297,7 +297,7 @@ def next_token_counts(
     number (ids as digits in base ``id_bound + 1``), and each position is
     shuffled once, with its longest context.
     """
-    if id_bound is not None and (id_bound + 1) ** (max_context + 1) < 1 << 63:
+    if id_bound is not None and _fits(id_bound, max_context):
         counted = _packed_counts(encoded, max_context, min_context, id_bound + 1, model_parts(encoded))
         return counted.select("context_len", "context", "next_id", "n", "p")
     ids = F.col("ids")
@@ -320,6 +320,11 @@ def next_token_counts(
     return counted.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("context_len", "context")))
 
 
+def _fits(id_bound: int, max_context: int) -> bool:
+    """Whether an id with its longest context is one 64-bit number."""
+    return (id_bound + 1) ** (max_context + 1) < 1 << 63
+
+
 def model_parts(encoded: DataFrame) -> int:
     """The number of parts that the next-token model of a corpus is counted and stored in."""
     total = encoded.agg(F.sum(F.size("ids"))).first()[0] or 0
@@ -408,21 +413,32 @@ def stored_model(
 ) -> DataFrame:
     """The next-token model with the empty context (unigram fallback), stored once and keyed for lookups.
 
-    Rows are range-partitioned and sorted by a hash of the context, so a
-    lookup of a few contexts reads only the Parquet row groups whose key
-    range holds them.
+    Each part of the count is written where it was made, to a folder of its
+    own and sorted by a hash of the context. A lookup of a few contexts opens
+    only the folders that :func:`_part` names for them.
     """
     path = f"{shared_dir(spark)}/corpus-{_store_key(data_dir, size)}/model-{max_context}"
     if not rebuild:
         stored = _read_stored(spark, [path])
         if stored is not None:
             return stored[0]
-    model = next_token_counts(encode(spark, data_dir, size), max_context, 0, size)
-    keyed = model.withColumn("key", _context_key(F.col("context_len"), F.col("context")))
-    keyed.repartitionByRange("key").sortWithinPartitions("key").write.mode("overwrite").parquet(path)
+    encoded = encode(spark, data_dir, size)
+    parts = model_parts(encoded)
+    model = next_token_counts(encoded, max_context, 0, size)
+    last, second = (F.coalesce(F.try_element_at("context", F.lit(-i)).cast("long") + 1, F.lit(0)) for i in (1, 2))
+    place = last + second * (size + 1)
+    if not _fits(size, max_context):
+        model = model.repartition(parts, place)
+    keyed = model.withColumns({"key": _context_key(F.col("context_len"), F.col("context")), "part": _part(place, parts)})
+    keyed.sortWithinPartitions("part", "key").write.mode("overwrite").partitionBy("part").parquet(path)
     return spark.read.parquet(path)
 
 
+def _part(place: Column, parts: int) -> Column:
+    """The part of the stored model that holds the contexts ending in the two ids of ``place``."""
+    return F.pmod(F.hash(place.cast("long")), F.lit(parts))
+
+
 def sample_next(temperature: Column, *salt: Column) -> Column:
     """Aggregate choosing the next id: argmax of p at temperature 0, else a draw in proportion to p^(1/T).
 
@@ -452,11 +468,12 @@ def generate(
     sequential by nature, so the state (``n_texts`` id lists, bounded by the
     parameters and not by the data) is carried from step to step; each step
     is one Spark job that reads only the model rows of the current contexts
-    (a key filter on the key-sorted stored model) and samples in Spark.
+    (from their folders of the stored model) and samples in Spark.
     Columns: seed_no, temperature, seed_text, generated_ids, text.
     """
     vocab, encoded = corpus_store(spark, data_dir, size)
     model = stored_model(spark, data_dir, max_context, size)
+    parts = model_parts(encoded)
     seeds = windows_from(encoded, n_texts, WINDOW_LENGTH, seed).select(
         F.col("window_no").alias("seed_no"),
         _uniform(F.lit(seed), F.lit("temperature"), F.col("window_no")).alias("temperature"),
@@ -465,17 +482,19 @@ def generate(
     state = {r["seed_no"]: (r["temperature"], list(r["seed_ids"]), []) for r in seeds.collect()}
     ctx_schema = "seed_no int, temperature double, context_len int, context array<int>, key long"
     for step in range(steps):
-        rows = []
+        rows, places = [], set()
         for seed_no, (temperature, seed_ids, made) in state.items():
             seq = seed_ids + made
             for c in range(0, min(max_context, len(seq)) + 1):
                 context = seq[len(seq) - c:] if c else []
                 rows.append((seed_no, temperature, c, context, context_key(context)))
+                places.add(sum((x + 1) * (size + 1) ** i for i, x in enumerate(reversed(context[-2:]))))
         if not rows:
             break
         ctx = spark.createDataFrame(rows, ctx_schema)
         keys = sorted({r[4] for r in rows})
-        found = model.filter(F.col("key").isin(keys)).join(F.broadcast(ctx), ["key", "context_len", "context"])
+        held = F.col("part").isin([_part(F.lit(place), parts) for place in sorted(places)])
+        found = model.filter(held & F.col("key").isin(keys)).join(F.broadcast(ctx), ["key", "context_len", "context"])
         longest = found.withColumn("_best", F.max("context_len").over(Window.partitionBy("seed_no")))
         chosen = longest.filter(F.col("context_len") == F.col("_best")).groupBy("seed_no", "temperature").agg(
             sample_next(F.col("temperature"), F.lit(seed), F.col("seed_no"), F.lit(step)).alias("_next")

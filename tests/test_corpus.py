@@ -162,3 +162,14 @@ def test_ngram_counts_shuffle_each_position_once(spark, tiny):
         plain = corpus.next_token_counts(encoded, longest, shortest)
         assert packed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
         assert sorted(map(tuple, packed.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_contexts_are_found_in_their_part_of_the_stored_model(spark, tiny):
+    """Every row of the model lies in the folder that a lookup of its context opens, and each part is one file."""
+    model = corpus.stored_model(spark, tiny)
+    parts = corpus.model_parts(corpus.encode(spark, tiny))
+    base = corpus.VOCABULARY_SIZE + 1
+    place = F.aggregate(F.slice(F.reverse("context"), 1, 2), F.struct(F.lit(0).cast("long").alias("sum"), F.lit(1).cast("long").alias("scale")),
+                        lambda acc, x: F.struct((acc["sum"] + (x + 1) * acc["scale"]).alias("sum"), (acc["scale"] * base).alias("scale")), lambda acc: acc["sum"])
+    assert model.where(F.col("part") != corpus._part(place, parts)).isEmpty()
+    assert len(model.inputFiles()) == model.select("part").distinct().count() > 1
