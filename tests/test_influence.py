@@ -51,3 +51,14 @@ def test_account_influence(spark, request, folder):
             if target in followers:
                 followers[target] += 1
     assert got.n_followers.tolist() == [followers[x] for x in accounts.account_id]
+
+
+def test_rounds_end_once_every_value_is_close_enough(spark, monkeypatch):
+    """Among many members who all follow a few popular ones, 13 rounds bring every value within its share."""
+    written = []
+    monkeypatch.setattr("quarry.operators.influence.stored", lambda df, name: written.append(name) or df.localCheckpoint())
+    rng = np.random.default_rng(5)
+    lists = [[int(t) for t in {i % 3, *rng.integers(0, 3000, 8).tolist()} - {i}] for i in range(3000)]
+    got = influence(spark.createDataFrame(list(enumerate(lists)), "id long, targets array<long>")).orderBy("id").toPandas()
+    assert np.allclose(got.influence, _exact(range(3000), lists), rtol=1e-4, atol=0)
+    assert len(written) <= 1 + 13
