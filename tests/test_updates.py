@@ -60,3 +60,9 @@ def test_suggestions_count_common_follows(spark, tmp_path):
     spark.createDataFrame(rows, "account_id long, friend_ids array<long>").write.parquet(f"{tmp_path}/accounts.parquet")
     got = [tuple(r) for r in social.follow_suggestions(spark, str(tmp_path)).orderBy("account_id", "rank").collect()]
     assert got == [(1, 1, 4, 2), (1, 2, 5, 2), (1, 3, 9, 1), (2, 1, 3, 1), (3, 1, 1, 1)]
+
+
+def test_paths_of_suggestions_are_not_shuffled(spark, sf):
+    """Follow lists go to blocks of accounts; the paths between accounts stay in the task that forms them."""
+    plan = social.follow_suggestions(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(block" in plan and "hashpartitioning(account_id" not in plan
