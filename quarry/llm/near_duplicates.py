@@ -3,24 +3,24 @@
 Every document is the set of its distinct five-word shingles. Documents with
 equal sets form one class, and one of each class takes part in the join:
 
-1. Minwise tokens of the set decide the first nodes of several independent trees.
-   Their documents are compared by their minwise tokens: small nodes as a whole,
-   large ones in parts that share some pivots. This groups the documents that
-   may be similar.
+1. Every document follows several chosen paths, each given by a few minwise tokens of
+   its set. Documents whose paths end in the same node are compared by all their minwise
+   tokens: small nodes as a whole, large ones in parts that share some pivots. This
+   groups the documents that may be similar.
 2. In a large node whose documents are not all in one group yet, the others are
-   compared with its largest group, once for all nodes that they share with it.
-   Where they are many, they and the group first branch by further tokens, and are
-   compared in the leaves.
+   compared with the whole node. Where they are many, the paths first branch and go on
+   by further tokens, and the nodes that they then end in are compared.
 3. Full shingle sets are compared inside each group, and only these comparisons
    make links. A large group is again compared in parts with pivots first; then
    each document outside its largest component is compared with all others.
 
-At the default settings a pair at the threshold shares a first node in all but
-about one of 10**8 cases, and agrees in enough minwise tokens to reach the full
-sets in all but about one of 10**6. No step emits the pairs of a group: each part reports
-at most one row per document, the smallest one that it is linked with. Documents
-that are known to be connected are not compared again, so a large group of near
-copies costs in proportion to its size.
+At the default settings a pair at the threshold shares a node in all but about one
+of 10**7 cases, and agrees in enough minwise tokens to reach the full sets in all but
+about one of 10**6. No step emits the pairs of a group: each part reports at most one
+row per document, the smallest one that it is linked with. Documents that are known to
+be connected are not compared again, so a large group of near copies costs in proportion
+to its size. So do documents that only have a passage in common: few of them agree in
+all tokens of a path.
 """
 
 from __future__ import annotations
@@ -38,14 +38,17 @@ from quarry.llm.words import mix, shingles, split_words, text_slices
 from quarry.session import stored
 
 TOKENS = 96
-TREES = 5
-BRANCHES = 2
+PATHS = 20
+#: Tokens by which a path goes on at once.
+STEPS = 3
+#: Ways on from a crowded node, and how often a path may go on.
+BRANCHES = 3
 DEPTH = 4
 LEAF = 200
 PIVOTS = 20
 #: How far the share of equal minwise tokens may be below the threshold.
 SLACK = 0.2
-#: Documents outside a node's largest group from which on they branch before they are compared.
+#: Documents outside a node's largest group above which its paths go on before they are compared.
 MANY = 5 * LEAF
 
 
@@ -121,33 +124,37 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 
 
 def _first_nodes(reps: DataFrame) -> DataFrame:
-    """``node, doc``: the nodes below the roots of all trees."""
-    roots = [F.struct(F.xxhash64(F.lit(i), F.col("tokens")[i]).alias("node")) for i in range(TREES * BRANCHES)]
-    return reps.select("doc", F.explode(F.array(*roots)).alias("r")).select("r.node", "doc")
+    """``node, doc``: the nodes in which the paths of several documents end."""
+    ends = [F.xxhash64(F.lit(i), *(F.col("tokens")[i * STEPS + k] for k in range(STEPS))) for i in range(PATHS)]
+    nodes = reps.select(F.explode(F.array(*ends)).alias("node"), "doc")
+    return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node", "left_semi")
+
+
+def _next_nodes(level: DataFrame, reps: DataFrame) -> DataFrame:
+    """``node, doc, component`` after all paths of ``level`` have branched and gone on; a node chooses the tokens that count."""
+    ends = []
+    for i in range(BRANCHES):
+        places = [F.pmod(F.xxhash64("node", F.lit(i), F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(STEPS)]
+        ends.append(F.xxhash64("node", F.lit(i), *(F.get("tokens", at) for at in places)))
+    return level.join(reps.select("doc", "tokens"), "doc").select(F.explode(F.array(*ends)).alias("node"), "doc", "component")
 
 
 def _leaves(level: DataFrame, reps: DataFrame) -> DataFrame:
-    """``node, doc, component``: the leaves below the nodes of ``level`` that hold more than one component.
+    """``node, doc, component``: the nodes of ``level`` that hold several components, or those that their paths lead on to.
 
-    A node branches as often as the roots do, and BRANCHES ways on further levels, until it
-    holds at most LEAF documents or is DEPTH levels deep.
+    Paths go on from nodes with more than MANY documents outside their largest component, up to DEPTH times.
     """
     leaves = None
-    for depth in range(2, DEPTH + 1):
-        picks = []
-        for i in range(TREES * BRANCHES if depth == 2 else BRANCHES):
-            at = F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
-            picks.append(F.struct(F.xxhash64("node", at, F.get("tokens", at)).alias("node")))
-        level = level.join(reps.select("doc", "tokens"), "doc").select("doc", "component", F.explode(F.array(*picks)).alias("r")).select("r.node", "doc", "component")
-        sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        sized = stored(level.join(sizes.where("low < high").select("node", "size"), "node"), "nodes")
-        large = sized.where(F.col("size") > LEAF)
-        last = depth == DEPTH or large.isEmpty()
-        done = (sized if last else sized.where(F.col("size") <= LEAF)).select("node", "doc", "component")
+    for depth in range(DEPTH + 1):
+        sizes = level.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg((F.sum("n") - F.max("n")).alias("others"))
+        sized = stored(level.join(sizes.where("others > 0"), "node"), "nodes")
+        crowded = sized.where(F.col("others") > MANY)
+        last = depth == DEPTH or crowded.isEmpty()
+        done = (sized if last else sized.where(F.col("others") <= MANY)).select("node", "doc", "component")
         leaves = done if leaves is None else leaves.union(done)
         if last:
             break
-        level = large.select("node", "doc", "component")
+        level = _next_nodes(crowded, reps)
     return leaves
 
 
@@ -157,18 +164,6 @@ def _linked(parts: DataFrame, group: str, contents: DataFrame, compare) -> DataF
     return stored(rows.mapInArrow(compare, "a long, b long"), "links")
 
 
-def _by_main_group(large: DataFrame) -> DataFrame:
-    """``node, doc, component`` with all nodes of the same largest component as one, so that its documents are listed once."""
-    sizes = large.groupBy("node", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    return large.join(main, "node").select(F.col("main").alias("node"), "doc", "component").distinct()
-
-
-def _crowded(nodes: DataFrame) -> DataFrame:
-    """The nodes of ``_by_main_group`` with MANY documents outside their largest component."""
-    return nodes.where("component <> node").groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > MANY).select("node")
-
-
 def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
     """The components ``id, component`` after more links ``a, b`` between them or with documents that had none."""
     if links.isEmpty():
@@ -203,12 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     family = stored(connected_components(_linked(parts, "node", tokens, alike)), "families")
     large = still_apart(nodes, "node", family, more_than=LEAF)
     if not large.isEmpty():
-        merged = stored(_by_main_group(large), "main-groups")
-        crowded = stored(_crowded(merged), "crowded")
-        apart = merged.join(crowded, "node", "left_anti")
-        if not crowded.isEmpty():
-            apart = apart.unionByName(_leaves(merged.join(crowded, "node", "left_semi"), reps))
-        family = _joined(family, _linked(across_components(apart, "node", LEAF), "node", tokens, alike))
+        family = _joined(family, _linked(across_components(_leaves(large, reps), "node", LEAF), "node", tokens, alike))
     family = family.select(F.col("id").alias("doc"), F.col("component").alias("family"))
 
     chosen = texts.join(family, F.col("doc_id") == F.col("doc")).select("doc", "family", "text")

@@ -93,6 +93,20 @@ def test_a_large_group_of_near_copies_stays_one_group(spark):
     assert [tuple(r) for r in got.groupBy("component_id").count().collect()] == [(0, 700)]
 
 
+def test_documents_that_share_a_passage_are_compared_in_few_rows(spark, monkeypatch):
+    """A passage makes up over half of every document, and the only near copy is still found."""
+    compared, linked = [], near._linked
+    monkeypatch.setattr(near, "LEAF", 20)
+    monkeypatch.setattr(near, "MANY", 100)
+    monkeypatch.setattr(near, "_linked", lambda parts, *more: compared.append(parts.count()) or linked(parts, *more))
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, " ".join([passage, *(f"w{i}-{k}" for k in range(40))])) for i in range(1000)]
+    rows.append((1000, f"{rows[500][1]} end"))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [tuple(r) for r in got.where("not kept").select("doc_id", "component_id").collect()] == [(1000, 500)]
+    assert sum(compared) < 20 * len(rows), compared
+
+
 @pytest.mark.parametrize("digest", [True, False])
 def test_repeated_passages_equal_a_plain_search(spark, digest):
     rows = made_up_texts()
